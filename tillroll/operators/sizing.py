@@ -1,0 +1,22 @@
+"""Join-strategy helpers that broadcast a side only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    Counting runs one cheap job over the (already projected) side. Above the
+    limit the side is left to a shuffled join, where adaptive execution splits
+    skewed keys.
+    """
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
