@@ -73,7 +73,7 @@ class TableStore:
         if self.root is not None:
             return _fs_exists(spark, self.location(name))
         if self.database is not None:
-            return spark.catalog.tableExists(name, self.database)
+            return spark.catalog.tableExists(f"{self.database}.{name}")
         return jdbc.table_exists(spark, self.url, name, self.properties)
 
     # --------------------------------------------------------------- writes
