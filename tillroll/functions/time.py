@@ -48,3 +48,21 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("bigint")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(col: str | Column) -> Column:
+    """The instant whose UTC wall clock is this timestamp without time zone.
+
+    Event-time features of streaming (watermarks, windows) need instants; this
+    conversion is independent of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(col))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(col: str | Column) -> Column:
+    """The UTC wall clock of an instant, as a timestamp without time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), F.lit(_EPOCH).cast("timestamp_ntz"))
