@@ -24,6 +24,9 @@ def scan_table(spark: SparkSession, source, name: str = "order_details") -> Data
     return as_store(source).read(spark, name)
 
 
+SCAN_TABLE_SQL = "SELECT * FROM order_details"
+
+
 def overwrite_table(spark: SparkSession, source, target=None, name: str = "shop_orders") -> DataFrame:
     """Replace table ``name`` at ``target`` with the source rows, twice, and read it back.
 
@@ -37,6 +40,9 @@ def overwrite_table(spark: SparkSession, source, target=None, name: str = "shop_
     return store.read(spark, name)
 
 
+OVERWRITE_TABLE_SQL = "SELECT * FROM shop_orders"
+
+
 def replicate_tables(spark: SparkSession, source, target=None, names=tuple(S.REPORT_ORDER)) -> DataFrame:
     """Copy tables whole from ``source`` to ``target``, replacing each target table.
 
