@@ -1,9 +1,10 @@
-"""Hierarchy and record-linkage jobs."""
+"""Hierarchy, record-linkage and market-basket jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import baskets as BK
 from tillroll.operators import graph as GR
 from tillroll.plans.common import load
 
@@ -18,3 +19,15 @@ def category_tree_rollup(spark: SparkSession, source) -> DataFrame:
 
 def user_duplicate_clusters(spark: SparkSession, source) -> DataFrame:
     return GR.user_duplicate_clusters(*load(spark, source, "users"))
+
+
+def product_pair_cooccurrence(spark: SparkSession, source) -> DataFrame:
+    return BK.product_pair_cooccurrence(*load(spark, source, "order_details"))
+
+
+def product_association_rules(spark: SparkSession, source) -> DataFrame:
+    return BK.product_association_rules(*load(spark, source, "order_details"))
+
+
+def frequent_itemsets(spark: SparkSession, source) -> DataFrame:
+    return BK.frequent_itemsets(*load(spark, source, "order_details"))
