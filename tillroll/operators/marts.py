@@ -288,13 +288,43 @@ def user_orders_mart_documented(orders: DataFrame, users: DataFrame, lines: Data
     attrs = users.select("user_id", "first_name", "last_name", "email", "phone")
     return (
         attrs.join(user_order_totals(orders), "user_id", "inner")
-        .join(user_favorite_category(e).select("user_id", "favorite_category"), "user_id", "left")
-        .join(user_top_product_count(e), "user_id", "left")
-        .join(user_top_spend_category(e).select("user_id", "highest_spent_category"), "user_id", "left")
+        .join(user_line_picks(e), "user_id", "left")
         .select(USER_MART_COLUMNS)
     )
 
 
+def user_line_picks(enriched: DataFrame) -> DataFrame:
+    """Favourite category, top product units and top-spend category per buyer from one pass over the lines.
+
+    One chain of aggregations: per buyer and product (a product has one
+    category, so its name rides along as a grouping key), then per buyer and
+    category name, keeping the largest product total, then per buyer. Each
+    step pre-aggregates before its shuffle, and a buyer with very many lines
+    reaches the last two steps as at most one row per product. Lines of
+    products without a category name count for the top product only.
+    Results equal :func:`user_favorite_category`,
+    :func:`user_top_product_count` and :func:`user_top_spend_category`.
+    """
+    per_product = (
+        enriched.groupBy("user_id", "product_id", "category_name")
+        .agg(F.sum("quantity").alias("units"), F.sum(cents("total_price")).alias("spend"))
+    )
+    per_name = (
+        per_product.groupBy("user_id", "category_name")
+        .agg(F.sum("units").alias("units"),
+             F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(28,2)")).alias("spend"),
+             F.max("units").alias("top_units"))
+    )
+    unnamed = F.col("category_name").isNull()
+    return per_name.groupBy("user_id").agg(
+        F.min_by("category_name", F.struct(unnamed.alias("u"), (-F.col("units")).alias("m"), F.col("category_name")))
+        .alias("favorite_category"),
+        F.max("top_units").alias("most_purchased_product_count"),
+        F.min_by("category_name", F.struct(unnamed.alias("u"), (-F.col("spend")).alias("m"), F.col("category_name")))
+        .alias("highest_spent_category"),
+    )
+
+
 USER_ORDERS_MART_DOCUMENTED_SQL = f"""
 WITH t AS ({USER_ORDER_TOTALS_SQL}),
 f AS ({USER_FAVORITE_CATEGORY_SQL}),
