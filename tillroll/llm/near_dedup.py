@@ -9,9 +9,11 @@ remains is confirmed on the full sets, exactly.
 
 Large groups of copies stay cheap. Documents with equal sets count as one.
 In each bucket every member is compared with one hub, not with every other
-member, which joins most groups at once. Only buckets that still hold several
-components are compared member by member, in blocks and only between
-different components, so that no link between components is lost.
+member, which joins most groups at once. What that leaves apart is compared
+without losing a link: documents outside the largest component of a bucket meet
+all others of it, in blocks. Sketches alone decide there which components may
+belong together, and each such family of components is then compared once, on
+full sets. Tasks return no more links than it takes to join their rows.
 
 With 32 bands of 6 samples, a pair at the threshold of 0.8 shares no bucket
 with a probability of about 6 in 100,000; more similar pairs are missed less.
@@ -110,39 +112,63 @@ def _full_sets(words: int):
     return run
 
 
-def _pairs_between_components(differing: int):
-    """Compare the sketches of one block of a bucket; ``side`` tells which half of a pair of blocks a row is in."""
+def _joining_links(differing: int, percent: int):
+    """Links that join the components of one block: rows on the left side are compared with those on the right.
+
+    Rows link if their sketches are close and, where there are shingles, the full sets are as well.
+    """
     def run(table: pa.Table) -> pa.Table:
-        node, label = table["node"].to_numpy(), table["label"].to_numpy()
-        side = table["side"].to_numpy()
-        bits = np.stack(table["sketch"].to_numpy()).view(np.uint64)
-        left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        table = table.combine_chunks()
+        on_left = table["left"].to_numpy()
+        node, label = table["node"].to_numpy(), table["label"].to_numpy().copy()
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        right = np.flatnonzero(~on_left)
+        exact = "shingles" in table.column_names
+        if exact:
+            sets = table["shingles"].combine_chunks()
+            sizes = sets.value_lengths().to_numpy()
+            ends = np.cumsum(sizes)
+            members = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+            marked = np.zeros(len(members) + 1, dtype=bool)
         src, dst = [], []
-        for i in left:
-            apart = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1)
-            hit = right[(apart <= differing) & (label[right] != label[i]) & ((side[right] == 2) | (right > i))]
-            src.append(np.full(len(hit), node[i]))
-            dst.append(node[hit])
-        none = [np.zeros(0, dtype=np.int64)]
-        return pa.table({"src": np.concatenate(src or none), "dst": np.concatenate(dst or none)})
+        for i in np.flatnonzero(on_left):
+            near = right[np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1) <= differing]
+            near = near[label[near] != label[i]]
+            if exact and len(near):
+                marked[members[ends[i] - sizes[i]:ends[i]]] = True
+                n = sizes[near]
+                first = np.concatenate(([0], np.cumsum(n)[:-1]))
+                common = np.add.reduceat(
+                    marked[members[np.repeat(ends[near] - n - first, n) + np.arange(n.sum())]].astype(np.int64), first)
+                marked[members[ends[i] - sizes[i]:ends[i]]] = False
+                near = near[100 * common >= percent * (sizes[i] + n - common)]
+            others, at = np.unique(label[near], return_index=True)
+            if len(others):
+                src += [node[i]] * len(others)
+                dst += node[near[at]].tolist()
+                label[np.isin(label, others)] = label[i]
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
     return run
 
 
-def _remaining_pairs(entries: DataFrame, components: DataFrame, differing: int) -> DataFrame:
-    """Pairs of documents in one bucket but in different components whose sketches are close."""
-    labelled = entries.join(components.withColumnRenamed("component", "label"), "node", "left") \
-        .withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"),
-                                        F.count(F.lit(1)).alias("n")) \
-        .where("a < b AND n > 2").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = labelled.join(mixed, "key").withColumn("own", own).select(
-        "key", "node", "label", "sketch", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return dealt.select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "label", "sketch",
-        F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
-    ).groupBy("key", "i", "j").applyInArrow(_pairs_between_components(differing), "src bigint, dst bigint") \
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+def _links_between_components(rows: DataFrame, columns: DataFrame, differing: int, percent: int) -> DataFrame:
+    """Links between the components in each ``family`` of ``rows`` (``family``, ``node``, ``label``).
+
+    ``columns`` has what to compare by ``node``. Rows outside a family's largest
+    component meet all its rows; two rows of that component never meet.
+    """
+    counts = rows.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
+    families = counts.groupBy("family").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("most")) \
+        .where(F.col("n") > F.col("most.n")).select(
+            "family", F.col("most.label").alias("largest"), F.ceil(F.col("n") / BLOCK_ROWS).alias("all"),
+            F.ceil((F.col("n") - F.col("most.n")) / BLOCK_ROWS).alias("others"))
+    met = rows.join(families, "family").join(columns, "node").withColumn("hashed", F.xxhash64("node"))
+    every = met.withColumn("left", F.lit(False)).withColumn("b", F.pmod("hashed", "all")) \
+        .withColumn("a", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    others = met.where("label != largest").withColumn("left", F.lit(True)).withColumn("a", F.pmod("hashed", "others")) \
+        .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("all") - 1)))
+    return every.unionByName(others).drop("largest", "all", "others", "hashed") \
+        .groupBy("family", "a", "b").applyInArrow(_joining_links(differing, percent), "src bigint, dst bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -162,33 +188,43 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     usable = prints.where("id IS NOT NULL AND bands IS NOT NULL")
     owners = usable.groupBy("set_a", "set_b").agg(F.min("id").alias("node"))
-    nodes = usable.join(owners, ["set_a", "set_b"]).where("id = node").select("node", "bands", "sketch")
-    entries = nodes.select("node", "sketch", F.explode("bands").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min(F.struct("node", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").select("key", "hub")
-    shared = stored(entries.join(hubs, "key"), "buckets")
-
-    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub.sketch")[i])) for i in range(SKETCH_LONGS)),
-                F.lit(0))
-    starts = shared.where(F.col("node") != F.col("hub.node")).where(apart <= differing) \
-        .select(F.col("hub.node").alias("src"), F.col("node").alias("dst")).distinct()
-    sets = stored(texts.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    nodes = usable.join(owners, ["set_a", "set_b"]).where("id = node")
+    entries = nodes.select("node", F.explode("bands").alias("key"))
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(entries.join(hubs.drop("n"), "key"), "buckets")
+    members = shared.select("node").distinct()
+    sketches = stored(prints.select(F.col("id").alias("node"), "sketch").where("sketch IS NOT NULL")
+                      .join(members, "node", "left_semi"), "sketches")
+    sets = stored(texts.join(members.withColumnRenamed("node", "id"), "id", "left_semi")
                   .mapInArrow(_full_sets(shingle_words), "id bigint, shingles array<bigint>"), "shingles")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a"))
-        b = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
-        common = F.size(F.array_intersect("a", "b"))
-        return pairs.join(a, "src").join(b, "dst") \
-            .select("src", "dst", common.alias("common"), (F.size("a") + F.size("b")).alias("sizes")) \
-            .where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("sizes") - F.col("common"))) \
-            .select("src", "dst")
-
-    links = stored(confirmed(starts), "links")
+    starts = shared.where("node != hub").select("node", "hub").distinct() \
+        .join(sketches, "node").join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("other")), "hub")
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    common = F.size(F.array_intersect("a", "b"))
+    links = stored(
+        starts.where(apart <= differing).select("node", "hub")
+        .join(sets.select(F.col("id").alias("node"), F.col("shingles").alias("a")), "node")
+        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("b")), "hub")
+        .select(F.col("node").alias("src"), F.col("hub").alias("dst"), common.alias("common"),
+                (F.size("a") + F.size("b")).alias("sizes"))
+        .where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("sizes") - F.col("common")))
+        .select("src", "dst"), "links")
     components = connected_components(links)
-    more = stored(confirmed(_remaining_pairs(shared.select("key", "node", "sketch"), components, differing)), "links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+
+    labels = stored(members.join(components, "node", "left")
+                    .select("node", F.coalesce("component", "node").alias("label")), "labels")
+    loose = stored(_links_between_components(
+        shared.select(F.col("key").alias("family"), "node").join(labels, "node"), sketches, differing, percent), "loose")
+    if not loose.isEmpty():
+        named = labels.withColumnRenamed("label", "component")
+        families = connected_components(
+            loose.join(named.withColumnRenamed("node", "src"), "src").select("dst", F.col("component").alias("src"))
+            .join(named.withColumnRenamed("node", "dst"), "dst").select("src", F.col("component").alias("dst")).distinct())
+        rows = labels.join(families.select(F.col("node").alias("label"), F.col("component").alias("family")), "label")
+        more = _links_between_components(rows, sketches.join(sets.withColumnRenamed("id", "node"), "node"),
+                                         differing, percent)
+        components = connected_components(links.union(stored(more, "links")))
 
     found = owners.join(components, "node", "left") \
         .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
