@@ -53,3 +53,9 @@ def test_itemsets_of_three_are_found(spark):
     lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
     got = {tuple(r["items"]): r["orders"] for r in BK.frequent_itemsets(lines, min_count=3).collect()}
     assert got[(1, 2, 3)] == 3 and got[(1,)] == 4 and (4, 5) not in got
+
+
+def test_pairs_of_large_equal_baskets(spark):
+    lines = spark.range(3 * 40).selectExpr("id div 40 AS order_id", "id % 40 AS product_id")
+    pairs = BK.product_pair_cooccurrence(lines)
+    assert pairs.count() == 40 * 39 // 2 and pairs.where("orders <> 3").count() == 0

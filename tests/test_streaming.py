@@ -78,3 +78,12 @@ def test_stream_survives_restart_across_batches(spark, sf001, tmp_path, build, s
     cols, expected = duckdb_rows(sql, sf001)
     assert result.columns == cols
     assert normalize([tuple(r) for r in result.collect()]) == normalize(expected)
+
+
+@pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_reads_a_feed_kept_as_a_folder(spark, sf001, tmp_path, build, sql):
+    spark.read.parquet(os.path.join(sf001, "order_changes.parquet")).repartition(3) \
+        .write.parquet(str(tmp_path / "order_changes.parquet"))
+    shutil.copy(os.path.join(sf001, "shop_orders.parquet"), tmp_path / "shop_orders.parquet")
+    result = build(spark, str(tmp_path))
+    assert normalize([tuple(r) for r in result.collect()]) == normalize(duckdb_rows(sql, sf001)[1])

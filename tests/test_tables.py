@@ -79,9 +79,55 @@ def test_load_rejects_dirty_batch_and_writes_nothing(spark, sf001, tmp_path):
     assert all(target.read(spark, n).count() == 0 for n in S.SHOP_TABLES)
 
 
+def _names(spark):
+    return spark.createDataFrame([("Lamps",), ("Ropes",), (None,), ("Lamps",)], "name string")
+
+
+def test_failed_replacement_keeps_the_table(spark, tmp_path, monkeypatch):
+    store = TableStore(root=str(tmp_path))
+    rows = spark.range(5).withColumnRenamed("id", "n")
+    assert store.overwrite(rows, "numbers") == 5
+    with pytest.raises(Exception):
+        store.overwrite(rows.select(F.raise_error(F.lit("made up for the test")).alias("n")), "numbers")
+    assert store.read_stored(spark, "numbers").count() == 5
+    # Stopped after the old version moved away, the next look at the table brings it back.
+    store._rename(spark, "numbers", "_replaced_numbers_x")
+    assert store.exists(spark, "numbers")
+    assert store.overwrite(rows.where("n < 2"), "numbers") == 2
+    assert store.read_stored(spark, "numbers").count() == 2
+
+
+def test_replication_keeps_extra_columns_and_refuses_itself(spark, tmp_path):
+    source = TableStore(root=str(tmp_path / "shop"))
+    source.overwrite(spark.createDataFrame([(1, "Lamps", None, "new")],
+                                           "category_id bigint, name string, parent_category_id bigint, note string"),
+                     "product_categories")
+    target = TableStore(root=str(tmp_path / "copy"))
+    PT.replicate_tables(spark, source, target, ("product_categories",))
+    assert target.read_stored(spark, "product_categories").columns[-1] == "note"
+    with pytest.raises(ValueError):
+        PT.replicate_tables(spark, source, TableStore(root=f"file://{source.root}"), ("product_categories",))
+
+
+def test_generated_references_name_existing_rows(spark, tmp_path):
+    store = TableStore(root=str(tmp_path))
+    for name, schema in S.SHOP_TABLES.items():
+        # Made-up tables whose ids have gaps.
+        rows = spark.range(12).select(*[
+            (F.col("id") * 7 + 3).cast(f.dataType).alias(f.name) if f.name.endswith("_id")
+            else F.lit(f"{name}" if f.dataType.simpleString() == "string" else None).cast(f.dataType).alias(f.name)
+            for f in schema.fields])
+        store.overwrite(rows, name)
+    known = {i * 7 + 3 for i in range(12)}
+    assert {r.user_id for r in PG.generate_orders(spark, store).collect()} <= known
+    lines = PG.generate_order_details(spark, store).collect()
+    assert lines and {r.order_id for r in lines} | {r.product_id for r in lines} <= known
+    assert {r.name for r in PG.generate_categories(spark, store).collect()} == {"product_categories"}
+
+
 def test_load_accepts_clean_batch_then_rejects_its_repeat(spark, tmp_path):
     batch = TableStore(root=str(tmp_path / "batch"))
-    for name, df in G.generate_shop_tables(spark, scale=0.2, seed=3, as_of="2026-01-01 00:00:00").items():
+    for name, df in G.generate_shop_tables(spark, _names(spark), scale=0.2, seed=3, as_of="2026-01-01 00:00:00").items():
         batch.overwrite(df, name)
     target = TableStore(root=str(tmp_path / "store"))
     first = {r.table_name: r for r in PT.load_tables(spark, batch, target).collect()}
@@ -112,11 +158,11 @@ def test_export_by_month_replaces_only_written_months(spark, odd, tmp_path):
 
 
 def test_generation_is_valid_and_independent_of_partitions(spark):
-    a = G.generate_shop_tables(spark, scale=0.5, seed=11, as_of="2026-01-01 00:00:00")
+    a = G.generate_shop_tables(spark, _names(spark), scale=0.5, seed=11, as_of="2026-01-01 00:00:00")
     assert Q.constraint_violations(a).count() == 0
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = G.generate_shop_tables(spark, scale=0.5, seed=11, as_of="2026-01-01 00:00:00")
+        b = G.generate_shop_tables(spark, _names(spark), scale=0.5, seed=11, as_of="2026-01-01 00:00:00")
         for name in S.SHOP_TABLES:
             assert sorted(a[name].collect()) == sorted(b[name].collect())
     finally:

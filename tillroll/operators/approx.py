@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import month_start
 from tillroll.operators.lines import distinct_lines
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, relative_sd: float = 0.01,
-                                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, relative_sd: float = 0.03) -> DataFrame:
     """Estimated number of distinct buyers of each product (relative standard deviation ``relative_sd``).
 
     Repeated lines do not change a distinct count, so lines are not deduplicated.
@@ -24,7 +22,7 @@ def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, rela
     buyers = orders.select("order_id", "user_id").where(F.col("user_id").isNotNull())
     return (
         lines.select("order_id", "product_id").where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
-        .join(broadcast_if_small(buyers, max_broadcast_rows), "order_id")
+        .join(buyers, "order_id")
         .groupBy("product_id")
         .agg(F.approx_count_distinct("user_id", relative_sd).cast("double").alias("buyers_estimate"))
     )

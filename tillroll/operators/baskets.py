@@ -1,10 +1,9 @@
 """Market-basket analysis over orders: co-purchased pairs, association rules and frequent itemsets.
 
-A basket is the set of distinct products on an order's lines. Frequent
-itemsets are mined with Spark's parallel FP-Growth, which grows itemsets
-from per-item conditional trees instead of emitting every pair of every
-basket, so its work follows the frequent itemsets rather than the square of
-the basket sizes.
+A basket is the set of distinct products on an order's lines. Pairs are
+counted by joining each order's products with each other, which costs the
+square of a basket's size and nothing more. Frequent itemsets of any size are
+mined with Spark's parallel FP-Growth.
 """
 
 from __future__ import annotations
@@ -49,8 +48,11 @@ def frequent_itemsets(lines: DataFrame, min_count: int | None = None, min_share:
 
 def product_pair_cooccurrence(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
-    pairs = frequent_itemsets(lines, min_count=min_orders).where(F.col("size") == 2)
-    return pairs.select(F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "orders")
+    items = basket_items(lines)
+    a = items.select("order_id", F.col("product_id").alias("product_a"))
+    b = items.select("order_id", F.col("product_id").alias("product_b"))
+    return a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b") \
+        .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
 PRODUCT_PAIR_COOCCURRENCE_SQL = """

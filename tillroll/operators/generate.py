@@ -15,7 +15,7 @@ uniformly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
@@ -38,12 +38,6 @@ LAST_NAMES = [
 EMAIL_DOMAINS = ["example.com", "example.org", "example.net", "mail.example", "shop.example"]
 # Loyalty tiers.
 LOYALTY_TIERS = ["Gold", "Silver", "Bronze"]
-# The 28 department names categories are drawn from.
-DEPARTMENTS = [
-    "Books", "Electronics", "Toys", "Garden", "Kitchen", "Sports", "Clothing", "Shoes", "Beauty", "Health",
-    "Automotive", "Music", "Movies", "Games", "Office", "Pets", "Baby", "Jewelry", "Tools", "Furniture",
-    "Grocery", "Outdoors", "Crafts", "Lighting", "Bedding", "Luggage", "Watches", "Software",
-]
 # Words product names and descriptions are made of.
 WORDS = [
     "amber", "brisk", "cedar", "delta", "ember", "fable", "glint", "harbor", "iris", "jade",
@@ -118,12 +112,22 @@ def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of
     return apply_defaults(keyed, "users", as_of)
 
 
-def generate_categories(spark: SparkSession, seed: int = 0, rows: int = 50) -> DataFrame:
-    """Categories with names drawn from the department list and no parents."""
-    r = F.col("id")
-    df = spark.range(1, rows + 1).select(F.col("id").alias("category_id"),
-                                         pick(seed, "product_categories.name", r, DEPARTMENTS).alias("name"))
-    return apply_defaults(df, "product_categories")
+def generate_categories(spark: SparkSession, names: DataFrame, seed: int = 0, rows: int = 50) -> DataFrame:
+    """Categories without parents, with names drawn from the ``name`` column of ``names``."""
+    known = names.select("name").where("name IS NOT NULL").distinct() \
+        .select("name", F.row_number().over(Window.orderBy("name")).alias("_place"))
+    drawn = uniform_int(seed, "product_categories.name", F.col("category_id"), 1, max(1, known.count()))
+    df = spark.range(1, rows + 1).select(F.col("id").alias("category_id")).withColumn("_place", drawn)
+    return apply_defaults(df.join(known, "_place").drop("_place"), "product_categories")
+
+
+def with_existing_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Replace the numbers 1 to n in ``column`` by the n values of the one column of ``keys``, in their order."""
+    (key,) = keys.columns
+    numbered = dense_sequence(keys.where(F.col(key).isNotNull()).distinct(), [key], name="_number") \
+        .select(F.col(key).alias("_key"), "_number")
+    return df.join(numbered, F.col(column) == F.col("_number")) \
+        .select(*[F.col("_key").alias(c) if c == column else F.col(c) for c in df.columns])
 
 
 def generate_products(spark: SparkSession, categories: int, scale: float = 1.0, seed: int = 0,
@@ -171,12 +175,13 @@ def generate_order_details(spark: SparkSession, orders: int, products: int, scal
     return apply_defaults(df, "order_details")
 
 
-def generate_shop_tables(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of=None) -> dict[str, DataFrame]:
+def generate_shop_tables(spark: SparkSession, category_names: DataFrame, scale: float = 1.0, seed: int = 0,
+                         as_of=None) -> dict[str, DataFrame]:
     """The five related tables, parents first. The user count is taken after skipping repeated e-mails."""
     checkpoint_dir(spark)
     users = generate_users(spark, scale, seed, as_of).checkpoint(eager=True)
     n_users = users.count()
-    categories = generate_categories(spark, seed)
+    categories = generate_categories(spark, category_names, seed)
     products = generate_products(spark, BASE_SIZES["product_categories"], scale, seed, as_of)
     orders = generate_orders(spark, n_users, scale, seed, as_of)
     lines = generate_order_details(spark, _size(BASE_SIZES["shop_orders"], scale),

@@ -1,10 +1,9 @@
 """The joins of the mart jobs.
 
 Every join is an equi-join on a key. Dimension sides are projected to the
-columns the fact side needs before joining, and broadcast only after their
-row count is checked (:func:`tillroll.operators.sizing.broadcast_if_small`).
-Above the limit Spark shuffles both sides and adaptive execution splits hot
-keys, such as a best-selling product or a heavy buyer.
+columns the fact side needs before joining. Adaptive execution broadcasts a
+side whose measured size is small and splits hot keys, such as a best-selling
+product or a heavy buyer, where both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import distinct_lines
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
@@ -31,10 +29,9 @@ def join_lines_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products, "product_id", "inner")
 
 
-def join_categories_left(df: DataFrame, categories: DataFrame,
-                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_categories_left(df: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category_name`` by ``category_id``; rows without a known category keep a null name."""
-    names = broadcast_if_small(category_names(categories), max_broadcast_rows)
+    names = category_names(categories)
     return df.join(names, "category_id", "left")
 
 
@@ -48,16 +45,14 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines, "order_id", "inner")
 
 
-def product_dimension(products: DataFrame, categories: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """``(product_id, category_id, category_name)`` for every product."""
-    return join_categories_left(products.select("product_id", "category_id"), categories, max_broadcast_rows)
+    return join_categories_left(products.select("product_id", "category_id"), categories)
 
 
-def known_buyer_orders(orders: DataFrame, users: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def known_buyer_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders whose ``user_id`` names an existing user (a semi join: users are not repeated)."""
-    keys = broadcast_if_small(users.select("user_id"), max_broadcast_rows)
+    keys = users.select("user_id")
     return orders.join(keys, "user_id", "left_semi")
 
 
@@ -68,14 +63,14 @@ ENRICHED_COLUMNS = [
 
 
 def enriched_order_lines(orders: DataFrame, users: DataFrame, lines: DataFrame, products: DataFrame,
-                         categories: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         categories: DataFrame) -> DataFrame:
     """One row per distinct line with its order, a known buyer, a known product and its category.
 
     Lines are deduplicated inside the ``order_id`` partitioning that the join
     with orders needs, so the line table is shuffled once for both.
     """
     order_cols = known_buyer_orders(
-        orders.select("order_id", "user_id", "order_date", "status", "total_amount"), users, max_broadcast_rows
+        orders.select("order_id", "user_id", "order_date", "status", "total_amount"), users
     )
     line_cols = distinct_lines(
         lines.select("order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price")
@@ -83,7 +78,7 @@ def enriched_order_lines(orders: DataFrame, users: DataFrame, lines: DataFrame,
         cluster_by="order_id",
     )
     with_orders = join_orders_lines(order_cols, line_cols)
-    dims = broadcast_if_small(product_dimension(products, categories, max_broadcast_rows), max_broadcast_rows)
+    dims = product_dimension(products, categories)
     return with_orders.join(dims, "product_id", "inner").select(ENRICHED_COLUMNS)
 
 

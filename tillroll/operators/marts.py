@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents, exact_mean, exact_sum
 from tillroll.operators.joins import ENRICHED_ORDER_LINES_SQL, enriched_order_lines, join_categories_left
 from tillroll.operators.lines import distinct_lines
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 PRODUCT_MART_COLUMNS = [
     "product_id", "name", "description", "category_id", "category_name", "price",
@@ -36,10 +35,9 @@ USER_MART_COLUMNS = [
 ]
 
 
-def _product_rows(products: DataFrame, per_product: DataFrame, categories: DataFrame,
-                  max_broadcast_rows: int) -> DataFrame:
+def _product_rows(products: DataFrame, per_product: DataFrame, categories: DataFrame) -> DataFrame:
     attrs = products.select("product_id", "name", "description", "category_id", "price")
-    return join_categories_left(attrs.join(per_product, "product_id", "inner"), categories, max_broadcast_rows)
+    return join_categories_left(attrs.join(per_product, "product_id", "inner"), categories)
 
 
 def product_line_sales(lines: DataFrame) -> DataFrame:
@@ -57,15 +55,14 @@ def product_line_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_sales_mart(lines: DataFrame, products: DataFrame, categories: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def product_sales_mart(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product that has a line, with the metrics of the original mart code.
 
     ``total_orders`` counts lines with an order (a product twice in one order
     counts twice); mean and maximum are over lines.
     """
     sales = product_line_sales(lines)
-    return _product_rows(products, sales, categories, max_broadcast_rows).select(PRODUCT_MART_COLUMNS)
+    return _product_rows(products, sales, categories).select(PRODUCT_MART_COLUMNS)
 
 
 PRODUCT_SALES_MART_SQL = """
@@ -83,8 +80,7 @@ GROUP BY ALL
 
 
 def user_orders_mart(orders: DataFrame, users: DataFrame, lines: DataFrame, products: DataFrame,
-                     categories: DataFrame, enriched: DataFrame | None = None,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     categories: DataFrame, enriched: DataFrame | None = None) -> DataFrame:
     """One row per user with a joined order line, with the metrics of the original mart code.
 
     The joined rows repeat each order once per line, so ``total_spent`` and
@@ -98,7 +94,7 @@ def user_orders_mart(orders: DataFrame, users: DataFrame, lines: DataFrame, prod
     map side of the second step.
     """
     e = enriched if enriched is not None else enriched_order_lines(
-        orders, users, lines, products, categories, max_broadcast_rows)
+        orders, users, lines, products, categories)
     per_order = e.groupBy("user_id", "order_id").agg(
         F.count(F.lit(1)).alias("joined_rows"),
         F.sum(cents("total_amount")).alias("amount_times_lines"),
@@ -142,7 +138,7 @@ GROUP BY u.user_id, u.first_name, u.last_name, u.email, u.phone
 # ----------------------------------------------------------------- documented meanings
 
 def product_sales_mart_documented(lines: DataFrame, products: DataFrame, categories: DataFrame,
-                                  orders: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                  orders: DataFrame) -> DataFrame:
     """Rows and sales of ``product_sales_mart``; order count, mean and maximum over distinct orders.
 
     A product's orders are the distinct known orders among its lines, each
@@ -160,7 +156,7 @@ def product_sales_mart_documented(lines: DataFrame, products: DataFrame, categor
         exact_mean("total_amount").alias("avg_order_value"),
         F.max("total_amount").alias("max_order_value"),
     )
-    rows = _product_rows(products, sales, categories, max_broadcast_rows)
+    rows = _product_rows(products, sales, categories)
     return (
         rows.join(per_product, "product_id", "left")
         .withColumn("total_orders", F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint")))
@@ -280,11 +276,10 @@ FROM g GROUP BY user_id
 
 
 def user_orders_mart_documented(orders: DataFrame, users: DataFrame, lines: DataFrame, products: DataFrame,
-                                categories: DataFrame, enriched: DataFrame | None = None,
-                                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                categories: DataFrame, enriched: DataFrame | None = None) -> DataFrame:
     """One row per user with an order: true order totals plus favourite, top product and top-spend category."""
     e = enriched if enriched is not None else enriched_order_lines(
-        orders, users, lines, products, categories, max_broadcast_rows)
+        orders, users, lines, products, categories)
     attrs = users.select("user_id", "first_name", "last_name", "email", "phone")
     return (
         attrs.join(user_order_totals(orders), "user_id", "inner")

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillroll.session import checkpoint_dir
 from tillroll.sources.store import conform
 
 
-def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str, keep_null_keys: bool = True,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str, keep_null_keys: bool = True) -> DataFrame:
     """Keep, among rows with equal non-null ``keys``, only the one with the smallest ``order_by``.
 
     ``order_by`` must be unique (a key in insertion order). The first row of
@@ -23,7 +21,7 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order_by: str, keep_null_ke
     """
     has_key = reduce_and([F.col(k).isNotNull() for k in keys])
     firsts = df.where(has_key).groupBy(*keys).agg(F.min(order_by).alias(order_by)).select(order_by)
-    kept = df.join(broadcast_if_small(firsts, max_broadcast_rows), order_by, "left_semi")
+    kept = df.join(firsts, order_by, "left_semi")
     if keep_null_keys:
         kept = kept.unionByName(df.where(~has_key))
     return kept.select(df.columns)

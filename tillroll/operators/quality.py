@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators.lines import distinct_lines
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 VIOLATION_DDL = "table_name string, column_name string, rule string, row_key bigint"
 VIOLATION_COLUMNS = ["table_name", "column_name", "rule", "row_key"]
@@ -65,7 +64,7 @@ def check_max_length(tables: dict[str, DataFrame]) -> DataFrame:
     ]).distinct()
 
 
-def _unique_one(df: DataFrame, table: str, col: str, max_broadcast_rows: int) -> DataFrame:
+def _unique_one(df: DataFrame, table: str, col: str) -> DataFrame:
     key = S.key_of(table)
     repeated = (
         df.where(F.col(col).isNotNull())
@@ -77,26 +76,25 @@ def _unique_one(df: DataFrame, table: str, col: str, max_broadcast_rows: int) ->
     if col == key:
         keys = repeated.select(F.col(col).cast("bigint").alias("row_key"))
     else:
-        keys = df.join(broadcast_if_small(repeated, max_broadcast_rows), col, "left_semi") \
+        keys = df.join(repeated, col, "left_semi") \
             .select(F.col(key).cast("bigint").alias("row_key"))
     return keys.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                        F.lit("unique").alias("rule"), "row_key")
 
 
-def check_unique(tables: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose key or unique column holds a value that occurs more than once."""
     return _union([
-        _unique_one(tables[t], t, c, max_broadcast_rows) for t in S.REPORT_ORDER for c in S.UNIQUE_COLUMNS[t]
+        _unique_one(tables[t], t, c) for t in S.REPORT_ORDER for c in S.UNIQUE_COLUMNS[t]
     ]).distinct()
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-null reference names no row of the referenced table."""
     parts = []
     for table, col, parent, parent_col in S.REFERENCES:
         key = S.key_of(table)
-        parent_keys = broadcast_if_small(
-            tables[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()), max_broadcast_rows)
+        parent_keys = tables[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull())
         parts.append(
             tables[table].where(F.col(col).isNotNull())
             .join(parent_keys, col, "left_anti")
@@ -106,7 +104,7 @@ def check_foreign_keys(tables: dict[str, DataFrame], max_broadcast_rows: int = D
     return _union(parts).distinct()
 
 
-def constraint_violations(tables: dict[str, DataFrame], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every declared-constraint violation of the five shop tables in one report.
 
     Required columns and length limits share one pass per table.
@@ -116,8 +114,8 @@ def constraint_violations(tables: dict[str, DataFrame], max_broadcast_rows: int
     ])
     return _union([
         row_local,
-        check_unique(tables, max_broadcast_rows),
-        check_foreign_keys(tables, max_broadcast_rows),
+        check_unique(tables),
+        check_foreign_keys(tables),
     ]).distinct()
 
 
@@ -159,20 +157,17 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION\n".join(
 QUARANTINE_REASONS = ["null_order", "unknown_order", "null_product", "unknown_product", "bad_quantity", "null_total"]
 
 
-def classify_order_details(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def classify_order_details(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line with the first reason it must be quarantined, or null when it is clean."""
-    order_keys = broadcast_if_small(
-        orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        .withColumn("_order_known", F.lit(True)), max_broadcast_rows)
-    product_keys = broadcast_if_small(
-        products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        .withColumn("_product_known", F.lit(True)), max_broadcast_rows)
-    rows = (
-        distinct_lines(lines, cluster_by="order_id")
-        .join(order_keys, "order_id", "left")
-        .join(product_keys, "product_id", "left")
-    )
+    order_keys = (orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        .withColumn("_order_known", F.lit(True)))
+    product_keys = (products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+        .withColumn("_product_known", F.lit(True)))
+    # Lines without an order all have the same key, so they are kept out of the join on it.
+    ordered = distinct_lines(lines.where("order_id IS NOT NULL"), cluster_by="order_id") \
+        .join(order_keys, "order_id", "left").join(product_keys, "product_id", "left")
+    loose = distinct_lines(lines.where("order_id IS NULL"))
+    rows = ordered.unionByName(loose, allowMissingColumns=True)
     reason = (
         F.when(F.col("order_id").isNull(), "null_order")
         .when(F.col("_order_known").isNull(), "unknown_order")

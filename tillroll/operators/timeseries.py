@@ -16,7 +16,6 @@ from tillroll.functions.money import cents, exact_sum, exact_sum_or_zero
 from tillroll.operators.joins import category_names
 from tillroll.operators.lines import distinct_lines
 from tillroll.operators.prepare import timestamp_literal
-from tillroll.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillroll.session import checkpoint_dir
 from tillroll.operators.windows import count_below, exact_quantiles, previous_in_group, running_totals
 
@@ -302,14 +301,14 @@ STOCK_AS_OF = "2027-01-01 00:00:00"
 
 
 def stock_cover_days(products: DataFrame, lines: DataFrame, orders: DataFrame, as_of=STOCK_AS_OF,
-                     days: int = 30, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     days: int = 30) -> DataFrame:
     """Days of stock left per product at its sales rate over the ``days`` before ``as_of``."""
     end = timestamp_literal(as_of)
     recent = orders.where((F.col("order_date") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("order_date") < end)) \
         .select("order_id")
     units = (
         distinct_lines(lines.select("order_detail_id", "order_id", "product_id", "quantity"), cluster_by="order_id")
-        .join(broadcast_if_small(recent, max_broadcast_rows), "order_id", "left_semi")
+        .join(recent, "order_id", "left_semi")
         .groupBy("product_id").agg(F.sum("quantity").alias("units_30d"))
     )
     return (
@@ -345,15 +344,14 @@ def _dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def monthly_category_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per month and category name: lines, units and exact revenue of dated lines of known products."""
     dims = products.select("product_id", "category_id").join(
-        broadcast_if_small(category_names(categories), max_broadcast_rows), "category_id", "left") \
+        category_names(categories), "category_id", "left") \
         .select("product_id", "category_name")
     return (
         _dated_lines(lines.where(F.col("product_id").isNotNull()), orders)
-        .join(broadcast_if_small(dims, max_broadcast_rows), "product_id", "inner")
+        .join(dims, "product_id", "inner")
         .groupBy(TM.month_start("order_date").alias("month"), "category_name")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), exact_sum("total_price").alias("revenue"))
     )

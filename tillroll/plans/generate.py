@@ -25,32 +25,41 @@ def _scale(spark: SparkSession, source, name: str) -> float:
     return _rows(spark, source, name) / G.BASE_SIZES[name]
 
 
+def _keys(spark: SparkSession, source, name: str) -> DataFrame:
+    """The distinct keys of a given table."""
+    return as_store(source).read(spark, name).select(S.key_of(name)).distinct()
+
+
 def generate_users(spark: SparkSession, source, seed: int = 0) -> DataFrame:
     """Users drawn at the size of the given users table."""
     return G.generate_users(spark, _scale(spark, source, "users"), seed, GENERATION_AS_OF)
 
 
 def generate_categories(spark: SparkSession, source, seed: int = 0) -> DataFrame:
-    """As many categories as the given category table has."""
-    return G.generate_categories(spark, seed, _rows(spark, source, "product_categories"))
+    """As many categories as the given category table has, named like them."""
+    given = as_store(source).read(spark, "product_categories")
+    return G.generate_categories(spark, given, seed, given.count())
 
 
 def generate_products(spark: SparkSession, source, seed: int = 0) -> DataFrame:
-    """Products at the size of the given products table, in the given number of categories."""
-    return G.generate_products(spark, _rows(spark, source, "product_categories"),
-                               _scale(spark, source, "products"), seed, GENERATION_AS_OF)
+    """Products at the size of the given products table, in the given categories."""
+    df = G.generate_products(spark, _keys(spark, source, "product_categories").count(),
+                             _scale(spark, source, "products"), seed, GENERATION_AS_OF)
+    return G.with_existing_keys(df, "category_id", _keys(spark, source, "product_categories"))
 
 
 def generate_orders(spark: SparkSession, source, seed: int = 0) -> DataFrame:
-    """Orders at the size of the given orders table, bought by as many users as it has."""
-    return G.generate_orders(spark, _rows(spark, source, "users"), _scale(spark, source, "shop_orders"),
-                             seed, GENERATION_AS_OF)
+    """Orders of the given users, at the size of the given orders table."""
+    users = _keys(spark, source, "users")
+    df = G.generate_orders(spark, users.count(), _scale(spark, source, "shop_orders"), seed, GENERATION_AS_OF)
+    return G.with_existing_keys(df, "user_id", users)
 
 
 def generate_order_details(spark: SparkSession, source, seed: int = 0) -> DataFrame:
-    """Lines at the size of the given line table, over as many orders and products as it has."""
-    return G.generate_order_details(spark, _rows(spark, source, "shop_orders"), _rows(spark, source, "products"),
-                                    _scale(spark, source, "order_details"), seed)
+    """Lines of the given orders and products, at the size of the given line table."""
+    orders, products = _keys(spark, source, "shop_orders"), _keys(spark, source, "products")
+    df = G.generate_order_details(spark, orders.count(), products.count(), _scale(spark, source, "order_details"), seed)
+    return G.with_existing_keys(G.with_existing_keys(df, "order_id", orders), "product_id", products)
 
 
 def generate_shop_tables(spark: SparkSession, source, target=None, seed: int = 0) -> DataFrame:
@@ -61,7 +70,8 @@ def generate_shop_tables(spark: SparkSession, source, target=None, seed: int = 0
     """
     scale = _scale(spark, source, "shop_orders")
     store = target_store(spark, target, "generated")
-    written = {n: store.overwrite(df, n) for n, df in G.generate_shop_tables(spark, scale, seed, GENERATION_AS_OF).items()}
+    written = {n: store.overwrite(df, n) for n, df in G.generate_shop_tables(
+        spark, as_store(source).read(spark, "product_categories"), scale, seed, GENERATION_AS_OF).items()}
     stored = {n: store.read(spark, n) for n in S.SHOP_TABLES}
     found = {r["table_name"]: r["n"] for r in
              Q.constraint_violations(stored).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}

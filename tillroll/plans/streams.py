@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.common import as_store, target_store
 from tillroll.session import streaming_checkpoint
+from tillroll.sources.store import is_folder
 from tillroll.streaming import changes as SC
 
 
 def _feed(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed of a folder holding ``order_changes.parquet`` (a file or a folder of files)."""
     root = as_store(source).root
+    table = f"{root.rstrip('/')}/order_changes.parquet"
+    if is_folder(spark, table):
+        return SC.read_change_stream(spark, table, None, max_files_per_trigger)
     return SC.read_change_stream(spark, root, "order_changes.parquet", max_files_per_trigger)
 
 

@@ -55,9 +55,9 @@ def replicate_tables(spark: SparkSession, source, target=None, names=tuple(S.REP
     src = as_store(source)
     dst = target_store(spark, target, "replica")
     for name in names:
-        if same_table(src, dst, name):
+        if same_table(spark, src, dst):
             raise ValueError(f"target table {name} is its own source")
-    rows = [(name, dst.overwrite(src.read(spark, name), name)) for name in names]
+    rows = [(name, dst.overwrite(src.read_stored(spark, name), name)) for name in names]
     return report(spark, rows, "table_name string, rows_copied bigint")
 
 
@@ -74,7 +74,7 @@ def reset_tables(spark: SparkSession, source, target=None, names=tuple(S.REPORT_
     for name in names:
         declared = S.SHOP_TABLES[name]
         dst.create_empty(spark, name, declared)
-        stored = src.read(spark, name, schema=None).schema
+        stored = src.read_stored(spark, name).schema
         count = dst.read(spark, name).count()
         for pos, field in enumerate(declared.fields, start=1):
             rows.append((name, field.name, pos, stored[field.name].dataType.simpleString(), field.nullable, count))
@@ -111,21 +111,17 @@ def load_tables(spark: SparkSession, source, target=None, names=tuple(S.SHOP_TAB
     return report(spark, rows, "table_name string, violations bigint, rows_loaded bigint")
 
 
-def export_orders_by_month(spark: SparkSession, source, target: str | None = None,
-                           files_per_month: int = 8) -> DataFrame:
+def export_orders_by_month(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Write the orders to a folder partitioned by ``order_month`` (``yyyy-MM``), replacing only those months.
 
     Orders without a date go to the partition whose ``order_month`` is null.
     Partitions of months absent from the input are left as they are (dynamic
-    partition overwrite). Each month is written by up to ``files_per_month``
-    tasks, spread by a hash of the order id, so a busy month is not written by
-    a single task. Returns one row per partition written with its row count.
+    partition overwrite). A busy month is written by as many tasks as its size asks for. Returns one row per partition written with its row count.
     """
     (orders,) = [as_store(source).read(spark, "shop_orders")]
     folder = target or f"{target_store(spark, None, 'orders_by_month').root}/shop_orders_by_month"
     keyed = orders.withColumn("order_month", F.date_format(month_start("order_date"), "yyyy-MM"))
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    (keyed.repartition("order_month", spread).write.mode("overwrite")
+    (keyed.hint("rebalance", "order_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(folder))
     return keyed.groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
 

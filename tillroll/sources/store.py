@@ -1,9 +1,8 @@
 """Named tables in a folder of Parquet tables, a Spark catalog database or a JDBC database.
 
 A :class:`TableStore` says where a set of named tables lives. Every read
-applies the table's declared schema and every replacement is staged: the new
-rows are written in full to a staging location first, so a failure while the
-rows are computed or read leaves the previous table intact.
+applies the table's declared schema. A replacement is written in full beside the
+table and then renamed into place, so a failure leaves the previous table intact.
 """
 
 from __future__ import annotations
@@ -69,35 +68,78 @@ class TableStore:
                                        self.read_partitions, self.fetch_size)
         return conform(df, schema) if schema is not None else df
 
+    def read_stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read a table with the columns and types it is stored with."""
+        if self.root is not None:
+            return spark.read.parquet(self.location(name))
+        if self.database is not None:
+            return spark.table(f"{self.database}.{name}")
+        return jdbc.read_partitioned(spark, self.url, name, self.properties, None,
+                                     self.read_partitions, self.fetch_size)
+
     def exists(self, spark: SparkSession, name: str) -> bool:
         if self.root is not None:
+            self._restore(spark, name)
             return _fs_exists(spark, self.location(name))
         if self.database is not None:
             return spark.catalog.tableExists(f"{self.database}.{name}")
         return jdbc.table_exists(spark, self.url, name, self.properties)
 
     # --------------------------------------------------------------- writes
-    def overwrite(self, df: DataFrame, name: str, staged: bool = True) -> int:
-        """Replace table ``name`` with the rows of ``df``, creating it if absent.
-
-        With ``staged`` the rows are first written whole to a staging table, then
-        copied over the target, so the target is untouched unless every source row
-        was produced. Returns the number of rows written.
+    def overwrite(self, df: DataFrame, name: str) -> int:
+        """Replace table ``name`` with the rows of ``df``, creating it if absent; returns the number of rows.
+
+        The rows are written once, next to the table, and take its place by
+        being renamed when they are complete. A failure before that leaves the
+        table as it was. In a folder the replaced version stays beside the table
+        under a name that starts with ``_replaced_``; removing old versions is up
+        to the owner of the folder. In a JDBC database, which can't rename
+        through Spark, the rows are copied from the staging table, which stays
+        if the copy fails.
         """
         spark = df.sparkSession
-        if not staged:
-            self._write(df, name, "overwrite")
-            return self.read(spark, name, None).count()
-        staging_name = f"_staging_{name}_{uuid.uuid4().hex[:12]}"
-        self._write(df, staging_name, "errorifexists")
+        mark = uuid.uuid4().hex[:12]
+        staging = f"_staging_{name}_{mark}"
         try:
-            staged_rows = self.read(spark, staging_name, None)
-            rows = staged_rows.count()
-            self._write(staged_rows, name, "overwrite")
-        finally:
-            self._drop_own(spark, staging_name)
+            self._write(df, staging, "errorifexists")
+            rows = self.read_stored(spark, staging).count()
+        except Exception:
+            self._drop_own(spark, staging)
+            raise
+        if self.url is not None:
+            self._write(self.read_stored(spark, staging), name, "overwrite")
+            self._drop_own(spark, staging)
+            return rows
+        if self.exists(spark, name):
+            replaced = f"_replaced_{name}_{mark}"
+            self._rename(spark, name, replaced)
+            try:
+                self._rename(spark, staging, name)
+            except Exception:
+                self._rename(spark, replaced, name)
+                raise
+        else:
+            self._rename(spark, staging, name)
         return rows
 
+    def _rename(self, spark: SparkSession, old: str, new: str) -> None:
+        if self.root is None:
+            spark.sql(f"ALTER TABLE `{self.database}`.`{old}` RENAME TO `{self.database}`.`{new}`")
+            return
+        fs, path = _hadoop_path(spark, self.location(old))
+        if not fs.rename(path, _hadoop_path(spark, self.location(new))[1]):
+            raise OSError(f"{self.location(old)} could not be renamed to {self.location(new)}")
+        spark.catalog.refreshByPath(self.location(new))
+
+    def _restore(self, spark: SparkSession, name: str) -> None:
+        """Bring back the last version of a table whose replacement was stopped between the two renames."""
+        if _fs_exists(spark, self.location(name)):
+            return
+        fs, pattern = _hadoop_path(spark, self.location(f"_replaced_{name}_*"))
+        versions = sorted(fs.globStatus(pattern) or [], key=lambda v: v.getModificationTime())
+        if versions:
+            fs.rename(versions[-1].getPath(), _hadoop_path(spark, self.location(name))[1])
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append the rows of ``df`` to table ``name``, creating it if absent."""
         self._write(df, name, "append")
@@ -138,20 +180,26 @@ def read_tables(spark: SparkSession, store: TableStore, names) -> dict[str, Data
     return {name: store.read(spark, name) for name in names}
 
 
-def same_table(a: TableStore, b: TableStore, name: str) -> bool:
-    """Whether two stores name the same physical table."""
+def same_table(spark: SparkSession, a: TableStore, b: TableStore) -> bool:
+    """Whether equally named tables of two stores are the same physical table."""
     if a.kind != b.kind:
         return False
     if a.root is not None:
-        return _normalize_path(a.root) == _normalize_path(b.root)
+        return _qualified(spark, a.root) == _qualified(spark, b.root)
     if a.database is not None:
         return a.database.lower() == b.database.lower()
     return a.url == b.url
 
 
-def _normalize_path(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+def _qualified(spark: SparkSession, path: str) -> str:
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def _hadoop_path(spark: SparkSession, path: str):

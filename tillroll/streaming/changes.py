@@ -126,7 +126,8 @@ def stream_order_changes_upsert(spark: SparkSession, changes: DataFrame, snapsho
     orders the replica holds after everything available has been processed.
     """
     state_path = f"{target.rstrip('/')}/orders_state"
-    if not _exists(spark, state_path):
+    # Spark marks a completed write with this file; an unfinished snapshot is written anew.
+    if not _exists(spark, f"{state_path}/_SUCCESS"):
         write_state(C.orders_state(snapshot), state_path, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
