@@ -149,16 +149,17 @@ def _scores(table: np.ndarray, bias: float):
     return run
 
 
-def labelled_sample(docs: DataFrame, label: str, values: list, rows: int) -> pa.Table:
-    """At most about ``rows`` whole texts of each value of ``label``, the same ones on every run."""
-    counts = {r[0]: r[1] for r in docs.where(F.col(label).isin(values)).groupBy(label).count().collect()}
-    if not counts:
-        return pa.table({"text": pa.array([], pa.string()), label: pa.array([], pa.int64())})
+def sample_each(rows: DataFrame, label: str, values: list, n: int) -> DataFrame:
+    """At most about ``n`` rows of each value of ``label``, chosen by a hash of ``doc_id``, so the same on every run."""
     share = F.lit(0.0)
-    for value, n in counts.items():
-        share = F.when(F.col(label) == F.lit(value), min(1.0, rows / n)).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return docs.where(place < share).select("doc_id", "text", label).toArrow().sort_by("doc_id")
+    for value, count in rows.where(F.col(label).isin(values)).groupBy(label).count().collect():
+        share = F.when(F.col(label) == F.lit(value), min(1.0, n / count)).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
+
+
+def labelled_sample(docs: DataFrame, label: str, values: list, rows: int) -> pa.Table:
+    """At most about ``rows`` whole texts of each value of ``label``."""
+    return sample_each(docs, label, values, rows).select("doc_id", "text", label).toArrow().sort_by("doc_id")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
@@ -168,8 +169,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = S
     ``toxic`` is neither 0 nor 1 are not learned from.
     """
     known = labels.select("doc_id", "toxic").where("toxic IN (0, 1) AND doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    joined = docs.select("doc_id", "text").where("text IS NOT NULL").join(known, "doc_id")
-    sample = labelled_sample(joined, "toxic", [0, 1], sample_per_class)
+    # Chosen by id first: the choice is as small as the sample, so whole texts never have to be shuffled.
+    chosen = sample_each(docs.select("doc_id").join(known, "doc_id"), "toxic", [0, 1], sample_per_class).distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     return ToxicityModel().fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64))
 
 
