@@ -1,10 +1,13 @@
 """Buyer-behaviour, calendar and business reports against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.operators import customers as CU
 from tillroll.operators import reports as R
 from tillroll.operators import timeseries as TS
 from tillroll.plans import analytics as A
+from tillroll.plans.common import load
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,6 +33,7 @@ CASES = [
     (A.user_category_spend, R.USER_CATEGORY_SPEND_SQL),
     (A.basket_size_histogram, R.BASKET_SIZE_HISTOGRAM_SQL),
     (A.order_status_funnel, R.ORDER_STATUS_FUNNEL_SQL),
+    (A.unified_customers, CU.UNIFIED_CUSTOMERS_SQL),
 ]
 
 
@@ -38,3 +42,23 @@ CASES = [
 def test_analytics_match_sql(spark, request, which, build, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(build(spark, folder), sql, folder)
+
+
+def test_forecast_beats_the_mean_of_four_weeks(spark, sf01):
+    lines, orders, products = load(spark, sf01, "order_details", "shop_orders", "products")
+    forecast = A.product_demand_forecast(spark, sf01)
+    assert forecast.count() == 4 * products.count() and forecast.where("forecast_units >= 0").count() == forecast.count()
+    sales = TS.weekly_product_units(lines, orders)
+    plain = (sales.where("week_start >= DATE '2026-10-05' AND week_start < DATE '2026-11-02'")
+             .groupBy("product_id").agg((F.sum("units") / 4).alias("plain")))
+    error = (forecast.join(sales, ["product_id", "week_start"], "left").join(plain, "product_id", "left")
+             .na.fill(0).agg(F.sum(F.expr("pow(forecast_units - units, 2)")), F.sum(F.expr("pow(plain - units, 2)"))))
+    ours, simple = error.first()
+    assert ours <= simple
+
+
+def test_forecast_ignores_later_orders(spark, sf001):
+    lines, orders, products = load(spark, sf001, "order_details", "shop_orders", "products")
+    whole = TS.product_demand_forecast(products, lines, orders)
+    earlier = TS.product_demand_forecast(products, lines.union(lines), orders.where("order_date < '2026-11-02'"))
+    assert sorted(whole.collect()) == sorted(earlier.collect())

@@ -12,6 +12,8 @@ CASES = [
     (PC.orders_as_of, C.ORDERS_AS_OF_SQL),
     (PC.late_changes_report, C.LATE_CHANGES_REPORT_SQL),
     (PC.order_status_durations, C.ORDER_STATUS_DURATIONS_SQL),
+    (PC.order_history, C.ORDER_HISTORY_SQL),
+    (PC.replica_drift_report, C.REPLICA_DRIFT_REPORT_SQL),
     (PC.incremental_user_orders_mart, PC.INCREMENTAL_USER_ORDERS_MART_SQL),
 ]
 
@@ -52,3 +54,14 @@ def test_incremental_rerun_applies_nothing(spark, sf001, tmp_path):
     before = sorted(store.read(spark, "user_orders_mart", schema=None).collect())
     assert PC.refresh_user_mart_incrementally(spark, sf001, store) == 0
     assert sorted(store.read(spark, "user_orders_mart", schema=None).collect()) == before
+
+
+@pytest.mark.parametrize("moment", ["2024-06-01 00:00:00", "2025-07-01 00:00:00", "2026-12-31 00:00:00"])
+def test_history_shows_the_orders_of_any_moment(spark, sf001, moment):
+    from tillroll.plans.common import load
+    orders, changes = load(spark, sf001, "shop_orders", "order_changes")
+    then = C.order_history(orders, changes).where(
+        f"(valid_from IS NULL OR valid_from <= TIMESTAMP_NTZ '{moment}') "
+        f"AND (valid_to IS NULL OR valid_to > TIMESTAMP_NTZ '{moment}')").select(C.ORDER_COLUMNS)
+    expected = C.orders_as_of(orders, changes, moment)
+    assert then.exceptAll(expected).count() == 0 and expected.exceptAll(then).count() == 0

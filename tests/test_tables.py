@@ -11,7 +11,7 @@ from tillroll.operators import quality as Q
 from tillroll.plans import generate as PG
 from tillroll.plans import tables as PT
 from tillroll.sources.store import TableStore
-from tests.oracle import duckdb_rows, normalize
+from tests.oracle import assert_same_rows, duckdb_rows, normalize
 
 
 def _rows(df):
@@ -138,6 +138,49 @@ def test_load_accepts_clean_batch_then_rejects_its_repeat(spark, tmp_path):
     assert target.read(spark, "users").count() == batch.read(spark, "users").count()
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_valid_rows_are_loaded_and_the_rest_quarantined(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    target = TableStore(root=str(tmp_path / "store"))
+    assert_same_rows(PT.load_valid_rows(spark, folder, target), Q.REJECTED_ROWS_SQL, folder)
+    loaded = {n: target.read(spark, n) for n in S.SHOP_TABLES}
+    assert Q.constraint_violations(loaded).count() == 0
+    for name in S.SHOP_TABLES:
+        rejected = target.read(spark, f"{name}_quarantine").count()
+        assert loaded[name].count() + rejected == TableStore(root=folder).read(spark, name).distinct().count()
+
+
+def test_a_rejected_category_rejects_all_below_it(spark):
+    # Made up: 1 has no name, 2 to 9 hang below it in a chain; 20 and 21 are each other's parents.
+    rows = [(1, None, None)] + [(i, "c", i - 1) for i in range(2, 10)] + [(20, "c", 21), (21, "c", 20), (30, "c", 99)]
+    tables = {n: spark.createDataFrame([], s) for n, s in S.SHOP_TABLES.items()}
+    batch = tables | {"product_categories": spark.createDataFrame(
+        rows, "category_id bigint, name string, parent_category_id bigint")}
+    found = {r.row_key: r.rule for r in Q.rejected_rows(Q.judge_batch(batch, tables)).collect()}
+    assert found == {1: "not_null", **{i: "foreign_key" for i in range(2, 10)}, 30: "foreign_key"}
+
+
+def test_failed_append_leaves_every_table(spark, tmp_path, monkeypatch):
+    store = TableStore(root=str(tmp_path))
+    rows = spark.range(5).withColumnRenamed("id", "n")
+    for name in ("a", "b", "c"):
+        store.overwrite(rows, name)
+    move = TableStore._move_files
+
+    def fail_at_third(self, spark, staging, name, moved):
+        if name == "c":
+            raise OSError("made up for the test")
+        move(self, spark, staging, name, moved)
+
+    monkeypatch.setattr(TableStore, "_move_files", fail_at_third)
+    with pytest.raises(OSError):
+        store.append_together({n: rows for n in ("a", "b", "c")})
+    assert [store.read_stored(spark, n).count() for n in ("a", "b", "c")] == [5, 5, 5]
+    monkeypatch.undo()
+    assert store.append_together({n: rows for n in ("a", "b", "c")}) == {"a": 5, "b": 5, "c": 5}
+    assert [store.read_stored(spark, n).count() for n in ("a", "b", "c")] == [10, 10, 10]
+
+
 def test_export_by_month_replaces_only_written_months(spark, odd, tmp_path):
     folder = str(tmp_path / "by_month")
     counts = {r.order_month: r.rows for r in PT.export_orders_by_month(spark, odd, folder).collect()}

@@ -152,8 +152,85 @@ def touched_users(before: DataFrame, after: DataFrame, changes: DataFrame) -> Da
     return old.union(new).where(F.col("user_id").isNotNull()).distinct()
 
 
+# ---------------------------------------------------------------- history
+
+def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every order with the period ``[valid_from, valid_to)`` in which it held.
+
+    The snapshot's row is an order's first version, without a start. Each
+    change opens a version that ends at the next change; a delete only ends
+    one. Of changes of one order committed at the same moment the largest
+    ``change_id`` counts. Snapshot rows and changes meet in one shuffle on
+    ``order_id``.
+    """
+    image = F.struct("op", *IMAGE_COLUMNS)
+    counted = (changes.groupBy("order_id", F.col("changed_at").alias("valid_from"))
+               .agg(F.max_by(image, "change_id").alias("c"))
+               .select("order_id", "valid_from", "c.*", F.col("valid_from").alias("order_date")))
+    stored = orders.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                           F.lit("snapshot").alias("op"))
+    in_order = Window.partitionBy("order_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return (stored.unionByName(counted)
+            .withColumn("valid_to", F.lead("valid_from").over(in_order))
+            .withColumn("order_date", F.first("order_date").over(in_order))
+            .where("op <> 'delete'")
+            .select("order_id", "valid_from", "valid_to", *ORDER_COLUMNS[1:]))
+
+
+ORDER_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM order_changes),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, changed_at ORDER BY change_id DESC) AS rn FROM c),
+k AS (SELECT *, lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at) AS next_at,
+             min(changed_at) OVER (PARTITION BY order_id) AS first_at FROM r WHERE rn = 1),
+f AS (SELECT DISTINCT order_id, first_at FROM k)
+SELECT o.order_id, NULL::TIMESTAMP AS valid_from, f.first_at AS valid_to, o.user_id, o.order_date, o.total_amount,
+       o.status, o.delivery_date
+FROM shop_orders o LEFT JOIN f ON f.order_id = o.order_id
+UNION ALL
+SELECT k.order_id, k.changed_at, k.next_at, k.user_id,
+       CASE WHEN o.order_id IS NULL THEN k.first_at ELSE o.order_date END, k.total_amount, k.status, k.delivery_date
+FROM k LEFT JOIN shop_orders o ON o.order_id = k.order_id WHERE k.op <> 'delete'
+"""
+
+
 # ---------------------------------------------------------------- diagnostics
 
+def replica_drift_report(replica: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders in which a replica differs from the state that the change feed leads to.
+
+    ``drift`` is ``missing`` (the replica lacks the order), ``extra`` (it was
+    deleted at the source) or ``changed``, with the differing columns. Only
+    changed orders can differ, so the feed is reduced to one row per order
+    and joined with the replica once.
+    """
+    held = replica.select("order_id", F.lit(True).alias("_held"), *[F.col(c).alias(f"_{c}") for c in IMAGE_COLUMNS])
+    now = latest_changes(changes).join(held, "order_id", "left")
+    differing = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), c) for c in IMAGE_COLUMNS]),
+                         lambda name: name.isNotNull())
+    deleted, known = F.col("op") == "delete", F.col("_held").isNotNull()
+    drift = (F.when(deleted & known, "extra").when(~deleted & ~known, "missing")
+             .when(~deleted & (F.size("_differing") > 0), "changed"))
+    return (now.withColumn("_differing", differing).withColumn("drift", drift).where("drift IS NOT NULL")
+            .select("order_id", "drift", F.when(F.col("drift") == "changed", F.col("_differing")).alias("changed_columns")))
+
+
+REPLICA_DRIFT_REPORT_SQL = f"""
+WITH s AS ({MERGE_ORDER_CHANGES_SQL}),
+d AS (
+  SELECT coalesce(o.order_id, s.order_id) AS order_id,
+         CASE WHEN o.order_id IS NULL THEN 'missing' WHEN s.order_id IS NULL THEN 'extra' ELSE 'changed' END AS drift,
+         [x FOR x IN [CASE WHEN o.user_id IS DISTINCT FROM s.user_id THEN 'user_id' END,
+                      CASE WHEN o.order_date IS DISTINCT FROM s.order_date THEN 'order_date' END,
+                      CASE WHEN o.total_amount IS DISTINCT FROM s.total_amount THEN 'total_amount' END,
+                      CASE WHEN o.status IS DISTINCT FROM s.status THEN 'status' END,
+                      CASE WHEN o.delivery_date IS DISTINCT FROM s.delivery_date THEN 'delivery_date' END]
+          IF x IS NOT NULL] AS cols
+  FROM shop_orders o FULL JOIN s ON s.order_id = o.order_id)
+SELECT order_id, drift, CASE WHEN drift = 'changed' THEN cols END AS changed_columns
+FROM d WHERE drift <> 'changed' OR len(cols) > 0
+"""
+
+
 def late_changes_report(changes: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Changes that arrived more than ``late_seconds`` after commit, or after a later-committed change.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators.lines import distinct_lines
+from tillroll.session import checkpoint_dir
 
 VIOLATION_DDL = "table_name string, column_name string, rule string, row_key bigint"
 VIOLATION_COLUMNS = ["table_name", "column_name", "rule", "row_key"]
@@ -152,6 +153,130 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION\n".join(
     [CHECK_NOT_NULL_SQL, CHECK_MAX_LENGTH_SQL, CHECK_UNIQUE_SQL, CHECK_FOREIGN_KEYS_SQL])
 
 
+# ------------------------------------------------------------------ valid rows of a dirty batch
+
+def _first_row_fault(table: str) -> Column:
+    """``not_null`` or ``max_length``, the first that a row breaks by itself, else null."""
+    def broken(checks):
+        return reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in checks], F.lit(False))
+    return F.when(broken(_not_null_checks(table)), "not_null").when(broken(_max_length_checks(table)), "max_length")
+
+
+def _reject_repeats(df: DataFrame, stored: DataFrame, key: str, col: str) -> DataFrame:
+    """Mark ``unique`` where ``col`` repeats a stored value or that of a smaller key that is still valid."""
+    valid = F.when(F.col("rule").isNull(), F.col(key))
+    first = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(valid).alias("_first"))
+    taken = stored.where(F.col(col).isNotNull()).select(col, F.lit(True).alias("_taken")).distinct()
+    repeated = F.col("_taken").isNotNull() | (F.col(key) > F.col("_first"))
+    return (df.join(first.join(taken, col, "left"), col, "left")
+            .withColumn("rule", F.coalesce("rule", F.when(repeated, "unique"))).drop("_first", "_taken"))
+
+
+def _reject_orphans(df: DataFrame, col: str, parents: DataFrame) -> DataFrame:
+    """Mark ``foreign_key`` where ``col`` names none of the ``parents``, a table of one column of keys."""
+    known = parents.toDF(col).distinct().withColumn("_known", F.lit(True))
+    orphan = F.col(col).isNotNull() & F.col("_known").isNull()
+    return (df.join(known, col, "left")
+            .withColumn("rule", F.coalesce("rule", F.when(orphan, "foreign_key"))).drop("_known"))
+
+
+def _reject_below_rejected(categories: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark ``foreign_key`` on every category that has a rejected or missing one anywhere above it.
+
+    Each round looks twice as far up the tree as the one before it, so the
+    number of rounds grows with the logarithm of the depth.
+    """
+    checkpoint_dir(categories.sparkSession)
+    keys = categories.select("category_id").unionByName(stored.select("category_id"))
+    marked = _reject_orphans(categories, "parent_category_id", keys).checkpoint(eager=True)
+    climb = marked.select("category_id", F.col("parent_category_id").alias("_up"),
+                          F.col("rule").isNotNull().alias("_bad"))
+    bad = climb.where("_bad").count()
+    while bad:
+        above = climb.select(F.col("category_id").alias("_up"), F.col("_up").alias("_next"), F.col("_bad").alias("_b"))
+        climb = (climb.join(above, "_up", "left")
+                 .select("category_id", F.col("_next").alias("_up"),
+                         (F.col("_bad") | F.coalesce("_b", F.lit(False))).alias("_bad")).checkpoint(eager=True))
+        before, bad = bad, climb.where("_bad").count()
+        if bad == before:
+            break
+    return (marked.join(climb.select("category_id", "_bad"), "category_id", "left")
+            .withColumn("rule", F.coalesce("rule", F.when(F.col("_bad"), "foreign_key"))).drop("_bad"))
+
+
+def judge_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of a batch of the shop tables with the ``rule`` for which each is rejected, or null.
+
+    The first rule that applies counts: ``not_null``, ``max_length``,
+    ``unique`` (a key or e-mail already stored, or an e-mail of a smaller
+    user id that passes the first two), ``foreign_key`` (a reference to a row
+    that is neither stored nor valid). So a rejected parent takes its children
+    with it. Copies of an order line count once.
+    """
+    checkpoint_dir(next(iter(batch.values())).sparkSession)
+    judged: dict[str, DataFrame] = {}
+    for table, schema in S.SHOP_TABLES.items():
+        df = distinct_lines(batch[table]) if table == "order_details" else batch[table]
+        df = df.withColumn("rule", _first_row_fault(table))
+        for col in S.UNIQUE_COLUMNS[table]:
+            df = _reject_repeats(df, stored[table], S.key_of(table), col)
+        for child, col, parent, parent_col in S.REFERENCES:
+            if child != table:
+                continue
+            if parent == table:
+                df = _reject_below_rejected(df, stored[table])
+                continue
+            valid = judged[parent].where("rule IS NULL").select(parent_col)
+            df = _reject_orphans(df, col, valid.unionByName(stored[parent].select(parent_col)))
+        judged[table] = df.select(*schema.fieldNames(), "rule").checkpoint(eager=True)
+    return judged
+
+
+def rejected_rows(judged: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_key, rule)`` of every rejected row."""
+    return _union([df.where("rule IS NOT NULL").select(F.lit(t).alias("table_name"),
+                                                       F.col(S.key_of(t)).alias("row_key"), "rule")
+                   for t, df in judged.items()])
+
+
+def _row_fault_sql(table: str) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in S.required_columns(table))
+    longer = " OR ".join(f"length({c}) > {n}" for c, n in S.MAX_LENGTHS.get(table, {}).items()) or "false"
+    return f"CASE WHEN {nulls} THEN 'not_null' WHEN {longer} THEN 'max_length' END"
+
+
+REJECTED_ROWS_SQL = f"""
+WITH RECURSIVE
+u0 AS (SELECT *, {_row_fault_sql("users")} AS r FROM users),
+u AS (SELECT user_id, coalesce(r, CASE WHEN EXISTS (SELECT 1 FROM u0 v WHERE v.email = u0.email AND v.r IS NULL
+        AND v.user_id < u0.user_id) THEN 'unique' END) AS rule FROM u0),
+c0 AS (SELECT *, {_row_fault_sql("product_categories")} AS r FROM product_categories),
+bad(category_id) AS (
+  SELECT category_id FROM c0 WHERE r IS NOT NULL OR (parent_category_id IS NOT NULL
+    AND parent_category_id NOT IN (SELECT category_id FROM c0 WHERE category_id IS NOT NULL))
+  UNION SELECT c0.category_id FROM c0 JOIN bad ON bad.category_id = c0.parent_category_id),
+c AS (SELECT category_id, coalesce(r, CASE WHEN category_id IN (SELECT category_id FROM bad) THEN 'foreign_key' END)
+        AS rule FROM c0),
+p AS (SELECT product_id, coalesce({_row_fault_sql("products")}, CASE WHEN category_id IS NOT NULL AND NOT EXISTS
+        (SELECT 1 FROM c WHERE c.category_id = x.category_id AND c.rule IS NULL) THEN 'foreign_key' END) AS rule
+      FROM products x),
+o AS (SELECT order_id, coalesce({_row_fault_sql("shop_orders")}, CASE WHEN user_id IS NOT NULL AND NOT EXISTS
+        (SELECT 1 FROM u WHERE u.user_id = x.user_id AND u.rule IS NULL) THEN 'foreign_key' END) AS rule
+      FROM shop_orders x),
+l AS (SELECT order_detail_id, coalesce({_row_fault_sql("order_details")}, CASE
+        WHEN order_id IS NOT NULL AND NOT EXISTS
+          (SELECT 1 FROM o WHERE o.order_id = x.order_id AND o.rule IS NULL) THEN 'foreign_key'
+        WHEN product_id IS NOT NULL AND NOT EXISTS
+          (SELECT 1 FROM p WHERE p.product_id = x.product_id AND p.rule IS NULL) THEN 'foreign_key' END) AS rule
+      FROM (SELECT DISTINCT * FROM order_details) x)
+SELECT 'product_categories' AS table_name, category_id AS row_key, rule FROM c WHERE rule IS NOT NULL
+UNION ALL SELECT 'users', user_id, rule FROM u WHERE rule IS NOT NULL
+UNION ALL SELECT 'products', product_id, rule FROM p WHERE rule IS NOT NULL
+UNION ALL SELECT 'shop_orders', order_id, rule FROM o WHERE rule IS NOT NULL
+UNION ALL SELECT 'order_details', order_detail_id, rule FROM l WHERE rule IS NOT NULL
+"""
+
+
 # ------------------------------------------------------------------ quarantine
 
 QUARANTINE_REASONS = ["null_order", "unknown_order", "null_product", "unknown_product", "bad_quantity", "null_total"]

@@ -134,14 +134,9 @@ FROM g JOIN s USING (cohort_month)
 RFM_AS_OF = "2027-01-01 00:00:00"
 
 
-def rfm_scores(orders: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
-    """Recency, frequency and monetary values per buyer with scores from 1 to 5.
-
-    A score is ``1 + floor(5 * s / n)`` capped at 5, where ``s`` counts buyers
-    with a strictly smaller value (strictly larger for recency) and ``n`` is the
-    number of buyers; equal values get equal scores.
-    """
-    per_user = (
+def buyer_values(orders: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
+    """Per buyer: whole days since the last order, number of orders and exact spend (``_money``, a decimal)."""
+    return (
         _dated_buyer_orders(orders)
         .groupBy("user_id")
         .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
@@ -149,6 +144,16 @@ def rfm_scores(orders: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
         .select("user_id", TM.whole_days_between("_last", timestamp_literal(as_of)).alias("recency_days"),
                 "frequency", "_money")
     )
+
+
+def rfm_scores(orders: DataFrame, as_of=RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary values per buyer with scores from 1 to 5.
+
+    A score is ``1 + floor(5 * s / n)`` capped at 5, where ``s`` counts buyers
+    with a strictly smaller value (strictly larger for recency) and ``n`` is the
+    number of buyers; equal values get equal scores.
+    """
+    per_user = buyer_values(orders, as_of)
     checkpoint_dir(orders.sparkSession)
     per_user = per_user.checkpoint(eager=True)
     n = per_user.count()
@@ -388,3 +393,31 @@ FROM l JOIN shop_orders o ON o.order_id = l.order_id
 WHERE o.order_date IS NOT NULL AND l.product_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+FORECAST_AS_OF = "2026-11-02 00:00:00"
+
+
+def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataFrame, as_of=FORECAST_AS_OF,
+                            weeks_ahead: int = 4, history_weeks: int = 104, decay: float = 0.97) -> DataFrame:
+    """Expected units of every product in each of the weeks from ``as_of``, a Monday, on.
+
+    The forecast is the mean of the product's weekly units before ``as_of``,
+    in which a week weighs ``decay`` times as much as the week after it and
+    weeks without a sale count as 0. Most products sell a few units a week, so
+    a long memory beats a short one, while the weights still follow a trend.
+    Only orders dated in the ``history_weeks`` weeks before ``as_of`` are read.
+    """
+    start = timestamp_literal(as_of)
+    # The week just before ``as_of`` has age 0.
+    age = (F.datediff(F.to_date(start), TM.week_start("order_date")) / 7 - 1).cast("int")
+    past = orders.where((F.col("order_date") < start) & (age < history_weeks))
+    total_weight = (1 - decay ** history_weeks) / (1 - decay)
+    weekly = (_dated_lines(lines.where("product_id IS NOT NULL"), past)
+              .groupBy("product_id", age.alias("_age")).agg(F.sum("quantity").alias("_units")))
+    mean = weekly.groupBy("product_id").agg(
+        (F.sum(F.col("_units") * F.pow(F.lit(decay), F.col("_age"))) / F.lit(total_weight)).alias("_mean"))
+    weeks = F.explode(F.array(*[F.date_add(F.to_date(start), 7 * i) for i in range(weeks_ahead)]))
+    return (products.select("product_id").distinct().join(mean, "product_id", "left")
+            .select("product_id", weeks.alias("week_start"),
+                    F.greatest(F.coalesce("_mean", F.lit(0.0)), F.lit(0.0)).alias("forecast_units")))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import customers as CU
 from tillroll.operators import reports as R
 from tillroll.operators import timeseries as TS
-from tillroll.plans.common import load
+from tillroll.plans.common import load, target_store
 from tillroll.plans.marts import enriched_order_lines
 
 
@@ -98,3 +99,23 @@ def basket_size_histogram(spark: SparkSession, source) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, source) -> DataFrame:
     return R.order_status_funnel(*load(spark, source, "shop_orders"))
+
+
+def product_demand_forecast(spark: SparkSession, source, as_of: str = TS.FORECAST_AS_OF) -> DataFrame:
+    products, lines, orders = load(spark, source, "products", "order_details", "shop_orders")
+    return TS.product_demand_forecast(products, lines, orders, as_of)
+
+
+def unified_customers(spark: SparkSession, source, target=None) -> DataFrame:
+    """Write one row per person to ``unified_customers``, with the two tables that lead to it.
+
+    ``customer_of_user`` gives every user its customer and
+    ``orders_by_customer`` holds the orders with their buyers so replaced.
+    """
+    users, orders = load(spark, source, "users", "shop_orders")
+    store = target_store(spark, target, "unified_customers")
+    store.overwrite(CU.customer_of_user(users), "customer_of_user")
+    customers = store.read(spark, "customer_of_user")
+    store.overwrite(CU.orders_by_customer(orders, customers), "orders_by_customer")
+    store.overwrite(CU.unified_customers(users, orders, customers), "unified_customers")
+    return store.read(spark, "unified_customers")

@@ -41,6 +41,20 @@ def orders_as_of(spark: SparkSession, source, as_of: str = C.ORDERS_AS_OF_TIME)
     return C.orders_as_of(orders, changes, as_of)
 
 
+def order_history(spark: SparkSession, source, target=None) -> DataFrame:
+    """Write every version of every order to table ``order_history``."""
+    orders, changes = load(spark, source, "shop_orders", "order_changes")
+    store = target_store(spark, target, "order_history")
+    store.overwrite(C.order_history(orders, changes), "order_history")
+    return store.read(spark, "order_history")
+
+
+def replica_drift_report(spark: SparkSession, source) -> DataFrame:
+    """Orders in which the stored replica ``shop_orders`` is behind the change feed."""
+    orders, changes = load(spark, source, "shop_orders", "order_changes")
+    return C.replica_drift_report(orders, changes)
+
+
 def late_changes_report(spark: SparkSession, source) -> DataFrame:
     (changes,) = load(spark, source, "order_changes")
     return C.late_changes_report(changes)
@@ -82,8 +96,10 @@ def refresh_user_mart_incrementally(spark: SparkSession, source, store: TableSto
     new_state = C.apply_changes(state, new_changes).checkpoint(eager=True)
     after = C.visible_orders(new_state)
     affected = C.touched_users(C.visible_orders(state), after, new_changes).checkpoint(eager=True)
-    recomputed = M.user_orders_mart(after.join(affected, "user_id", "left_semi"),
-                                    users.join(affected, "user_id", "left_semi"), lines, products, categories)
+    their_orders = after.join(affected, "user_id", "left_semi")
+    their_lines = lines.join(their_orders.select("order_id"), "order_id", "left_semi")
+    recomputed = M.user_orders_mart(their_orders, users.join(affected, "user_id", "left_semi"), their_lines,
+                                    products, categories)
     kept = store.read(spark, "user_orders_mart", schema=None).join(affected, "user_id", "left_anti")
     store.overwrite(kept.unionByName(recomputed), "user_orders_mart")
     store.overwrite(new_state, "orders_state")

@@ -88,7 +88,7 @@ def load_tables(spark: SparkSession, source, target=None, names=tuple(S.SHOP_TAB
     The batch is validated together with the rows already stored, by the
     rules of ``constraint_violations``, before anything is written. With any
     violation nothing is written; otherwise tables are appended parents
-    before children. Returns per table the violations found and the rows loaded.
+    before children, all of them or none. Returns per table the violations found and the rows loaded.
     """
     src = as_store(source)
     dst = target_store(spark, target, "shop_store")
@@ -99,18 +99,32 @@ def load_tables(spark: SparkSession, source, target=None, names=tuple(S.SHOP_TAB
     combined = {n: dst.read(spark, n).unionByName(batch[n]) for n in names}
     found = {r["table_name"]: r["n"] for r in
              Q.constraint_violations(combined).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ok = sum(found.values()) == 0
     loaded = {}
-    for name in S.SHOP_TABLES:
-        if name not in names:
-            continue
-        if ok:
-            dst.append(batch[name], name)
-        loaded[name] = batch[name].count() if ok else 0
-    rows = [(n, int(found.get(n, 0)), int(loaded[n])) for n in S.REPORT_ORDER if n in names]
+    if not found:
+        loaded = dst.append_together({n: batch[n] for n in S.SHOP_TABLES if n in names})
+    rows = [(n, int(found.get(n, 0)), loaded.get(n, 0)) for n in S.REPORT_ORDER if n in names]
     return report(spark, rows, "table_name string, violations bigint, rows_loaded bigint")
 
 
+def load_valid_rows(spark: SparkSession, source, target=None) -> DataFrame:
+    """Append the valid rows of the batch at ``source`` to the shop tables at ``target`` and quarantine the rest.
+
+    Rejected rows go, whole and with the rule they broke, to a table
+    ``<name>_quarantine`` beside each shop table. All tables change together or
+    none does. Returns one row per rejected row.
+    """
+    src = as_store(source)
+    dst = target_store(spark, target, "valid_rows")
+    for name, schema in S.SHOP_TABLES.items():
+        if not dst.exists(spark, name):
+            dst.create_empty(spark, name, schema)
+    judged = Q.judge_batch({n: src.read(spark, n) for n in S.SHOP_TABLES}, {n: dst.read(spark, n) for n in S.SHOP_TABLES})
+    valid = {n: df.where("rule IS NULL").drop("rule") for n, df in judged.items()}
+    rejected = {f"{n}_quarantine": df.where("rule IS NOT NULL") for n, df in judged.items()}
+    dst.append_together(valid | rejected)
+    return Q.rejected_rows(judged)
+
+
 def export_orders_by_month(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Write the orders to a folder partitioned by ``order_month`` (``yyyy-MM``), replacing only those months.
 

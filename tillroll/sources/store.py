@@ -144,6 +144,49 @@ class TableStore:
         """Append the rows of ``df`` to table ``name``, creating it if absent."""
         self._write(df, name, "append")
 
+    def append_together(self, batches: dict[str, DataFrame]) -> dict[str, int]:
+        """Append rows to several tables, or to none if one of them fails; returns the rows added to each.
+
+        Every batch is written in full beside its table before the first table
+        changes. In a folder the finished files are then moved into the tables
+        in the order given, and moved back if one can't be. Catalog and JDBC
+        tables are appended from the finished copies one after another; Spark
+        can't undo such an append.
+        """
+        spark = next(iter(batches.values())).sparkSession
+        mark = uuid.uuid4().hex[:12]
+        staged, rows, moved = {}, {}, []
+        try:
+            for name, df in batches.items():
+                staged[name] = f"_staging_{name}_{mark}"
+                self._write(df, staged[name], "errorifexists")
+                rows[name] = self.read_stored(spark, staged[name]).count()
+            for name, staging in staged.items():
+                if self.root is None:
+                    self.append(self.read_stored(spark, staging), name)
+                else:
+                    self._move_files(spark, staging, name, moved)
+        except Exception:
+            for fs, old, new in reversed(moved):
+                fs.rename(new, old)
+            raise
+        finally:
+            for staging in staged.values():
+                self._drop_own(spark, staging)
+        return rows
+
+    def _move_files(self, spark: SparkSession, staging: str, name: str, moved: list) -> None:
+        """Move the data files of a finished copy into a table, noting each move in ``moved``."""
+        fs, table = _hadoop_path(spark, self.location(name))
+        fs.mkdirs(table)
+        for file in fs.globStatus(_hadoop_path(spark, f"{self.location(staging)}/part-*")[1]):
+            old = file.getPath()
+            new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table, old.getName())
+            if not fs.rename(old, new):
+                raise OSError(f"{old} could not be moved to {new}")
+            moved.append((fs, old, new))
+        spark.catalog.refreshByPath(self.location(name))
+
     def create_empty(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
         """Drop table ``name`` if present and recreate it empty with ``schema``."""
         if self.database is not None:
