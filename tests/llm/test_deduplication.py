@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tillroll.llm import repeats
 from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillroll.llm.phrase_fingerprint import fingerprint_documents, phrase_ends
 from tillroll.llm.repeats import WINDOW, remove_repeats, repeat_digests
@@ -80,6 +81,36 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeat_digests(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_windows_of_a_common_passage_are_never_merged_together(spark, monkeypatch):
+    draw = random.Random(8)
+
+    def made_up(n):
+        return "".join(draw.choices("abcdefgh ", k=n))
+
+    passage = made_up(330)
+    # All texts are made up. The passage stands in most of them, with different text around it; some share more than the passage.
+    tails = [made_up(250) for _ in range(60)]
+    rows = [(i, made_up(draw.randint(0, 300)) + passage + tails[draw.randint(0, i)]) for i in range(60)]
+    rows += [(60 + i, made_up(700)) for i in range(10)] + [rows[3], (99, "é" * 150 + passage)]
+    merge = repeats._merged
+
+    def bounded(batches):
+        sizes = Counter()
+
+        def counted():
+            for batch in batches:
+                for seed, part in zip(batch.column(0).to_pylist(), batch.column(4).to_pylist()):
+                    sizes[seed] += len(part)
+                    assert sizes[seed] <= 10 * 2 * WINDOW
+                yield batch
+        yield from merge(counted())
+
+    monkeypatch.setattr(repeats, "CROWDED_SEGMENTS", 10)
+    monkeypatch.setattr(repeats, "_merged", bounded)
+    got = Counter(tuple(r) for r in repeat_digests(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == Counter((r[0], *e) for r, e in zip(rows, _without_repeats([r[1] for r in rows])))
+
+
 def test_merged_transforms_find_repeated_windows():
     draw = random.Random(3)
     base = [bytes(draw.choices(b"ab", k=600)) for _ in range(3)]

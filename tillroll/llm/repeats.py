@@ -13,6 +13,9 @@ by what they share:
 - Different segments with the same hash, mostly around the ends of a copied
   passage, may have windows in common. Only their bytes are read, and the
   Burrows-Wheeler transforms of shards of them are merged to find those windows.
+- Where more than ``CROWDED_SEGMENTS`` different segments share a hash, a merge
+  would outgrow its task. Their windows are settled one by one instead, by
+  counting hashes of all their bytes.
 """
 
 from __future__ import annotations
@@ -86,7 +89,7 @@ _CUT = "seed bigint, row bigint, start int, windows int, bytes binary"
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted segments of each text; those of crowded groups are dealt anew, window by window."""
+    """The bytes of the wanted segments of each text."""
     for batch in batches:
         doc = batch.column(1)
         columns = batch.column(0), doc.field(doc.type.get_field_index("text")), batch.column(2)
@@ -95,20 +98,27 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text = text.as_py() or b""
             for part in wanted.as_py():
                 seed, start, windows = part["seed"], part["start"], part["windows"]
-                if part["crowded"]:
-                    for at in range(start, start + windows):
-                        window = text[at:at + WINDOW]
-                        key = hashlib.blake2b(window[:WINDOW // 2], digest_size=8).digest()
-                        for column, v in zip(out, (int.from_bytes(key, "big", signed=True), row, at, 1, window)):
-                            column.append(v)
-                else:
-                    for column, v in zip(out, (seed, row, start, windows, text[start:start + windows + WINDOW - 1])):
-                        column.append(v)
+                for column, v in zip(out, (seed, row, start, windows, text[start:start + windows + WINDOW - 1])):
+                    column.append(v)
         yield pa.RecordBatch.from_arrays(
             [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32()),
              pa.array(out[3], pa.int32()), pa.array(out[4], pa.binary())], ["seed", "row", "start", "windows", "bytes"])
 
 
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of some segments with a hash of all its bytes."""
+    for batch in _cut_segments(batches):
+        for first_row, end_row, data, offsets in pieces(batch.column(4)):
+            count = batch.column(3).to_numpy()[first_row:end_row]
+            segment = np.repeat(np.arange(len(count)), count)
+            within = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
+            at = offsets[segment] + within
+            seed, row, start = (batch.column(i).to_numpy()[first_row + segment] for i in range(3))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seed), pa.array(SubstringHashes(data).of(at, at + WINDOW).view(np.int64)), pa.array(row),
+                 pa.array((start + within).astype(np.int32))], ["seed", "window", "row", "start"])
+
+
 def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     """Runs of consecutive numbers as ``(first, length)``."""
     if len(values) == 0:
@@ -175,10 +185,20 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     groups = contents.groupBy("seed").agg((F.count(F.lit(1)) > CROWDED_SEGMENTS).alias("crowded"))
     judged = stored(mixed.join(contents.join(groups, "seed"), ["seed", "content"]), "mixed")
     # One of several equal segments stands for all of them when other segments are compared.
-    wanted = judged.where(F.struct("row", "start") == F.col("shown")).groupBy("row").agg(
-        F.collect_set(F.struct("seed", "start", "windows", "crowded")).alias("wanted"))
-    found = texts.join(wanted, "row").mapInArrow(_cut_segments, _CUT) \
+    shown = judged.where(F.struct("row", "start") == F.col("shown"))
+
+    def wanted(segments_: DataFrame) -> DataFrame:
+        return texts.join(segments_.groupBy("row").agg(
+            F.collect_set(F.struct("seed", "start", "windows")).alias("wanted")), "row")
+
+    found = wanted(shown.where("NOT crowded")).mapInArrow(_cut_segments, _CUT) \
         .repartition("seed").sortWithinPartitions("seed").mapInArrow(_merged, "row bigint, start int, windows int")
+    crowded = shown.where("crowded")
+    if not crowded.isEmpty():
+        single = stored(wanted(crowded).mapInArrow(
+            _window_hashes, "seed bigint, window bigint, row bigint, start int"), "windows")
+        again = single.groupBy("seed", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        found = found.union(single.join(again, ["seed", "window"], "left_semi").select("row", "start", F.lit(1)))
 
     whole = alike.where("seed IS NULL").select("row", "start", "windows") \
         .union(judged.where("n > 1").select("row", "start", "windows"))
