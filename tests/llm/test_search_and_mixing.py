@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tillroll.llm.mixing import mix_sources, mixed_documents
-from tillroll.llm.packing import pack_documents
+from tillroll.llm.packing import pack_documents, packed_sequences
 from tillroll.llm.token_counts import PieceCounter, count_tokens
 from tillroll.llm.vector_search import nearest_vectors
 
@@ -118,6 +118,22 @@ def test_packing_keeps_texts_and_avoids_conflicts(spark):
     assert pack_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    draw = random.Random(9)
+    # Made-up texts: ten groups of twelve that differ in one word each, and a copy without an id.
+    texts = [[f"w{draw.randrange(10 ** 6)}" for _ in range(60)] for _ in range(10)]
+    rows = [(12 * g + i, " ".join([*words[:-1], f"end{i}"]), f"source {i % 5}")
+            for g, words in enumerate(texts) for i in range(12)]
+    rows.append((None, rows[0][1].upper(), "source 9"))
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    groups = defaultdict(list)
+    for p in packed_sequences(spark, str(tmp_path)).collect():
+        groups[p.sequence_id].append(0 if p.doc_id is None else p.doc_id // 12)
+    assert sum(map(len, groups.values())) == len(rows)
+    assert all(len(set(g)) == len(g) for g in groups.values()) and max(map(len, groups.values())) > 5
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.textbytes import LOWER, SubstringHashes, mix, pieces, word_spans
 
 SEQUENCE_WORDS = 2048
@@ -118,12 +119,19 @@ def _cut(texts: pa.Array, capacity: int) -> tuple[list, list, list, list, list]:
     return rows, numbers, words, parts, clusters
 
 
+def _joined_clusters(given: list, by_words: list) -> list:
+    """The given cluster of each piece; one without any is in that of a piece with the same words, if there is one."""
+    known = {words: ("given", cluster) for cluster, words in zip(given, by_words) if cluster is not None}
+    return [known.get(words, words) if cluster is None else ("given", cluster) for cluster, words in zip(given, by_words)]
+
+
 def _pack(capacity: int, per_source: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         texts = table["text"].chunk(0) if table["text"].num_chunks else pa.array([], pa.string())
         rows, numbers, words, parts, clusters = _cut(texts, capacity)
-        sources = table["source"].to_pylist()
+        sources, given = table["source"].to_pylist(), table["cluster"].to_pylist()
+        clusters = _joined_clusters([given[r] for r in rows], clusters)
         placed = best_fit(words, [sources[r] for r in rows], clusters, capacity, per_source)
         order = sorted(range(len(rows)), key=lambda i: (*placed[i], rows[i], numbers[i]))
         position, last = [], (None, 0)
@@ -146,15 +154,17 @@ def _pack(capacity: int, per_source: int):
 
 
 def pack_documents(docs: DataFrame, sequence_words: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE,
-                   shard_chars: int = SHARD_CHARS) -> DataFrame:
+                   shard_chars: int = SHARD_CHARS, cluster: str | None = None) -> DataFrame:
     """Pack whole documents into sequences of ``sequence_words`` words.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns one row per
     piece: ``sequence_id``, ``position`` in it, ``doc_id``, ``source``,
     ``piece`` (from 0), ``start_word`` within the sequence, ``n_words`` and
     ``text``. Only documents longer than a sequence are cut; the pieces of a
-    document, joined in order, are its text. Documents with the same words
-    after lower-casing are a duplicate cluster and never share a sequence.
+    document, joined in order, are its text. Documents of a duplicate cluster
+    never share a sequence. The column named by ``cluster`` tells the clusters,
+    as :func:`~tillroll.llm.near_dedup.near_duplicates` finds them. Without it,
+    or where it is null, documents with the same words after lower-casing are one.
     Texts that are null or without words take no room, but are placed like
     others. A null source counts as a source.
     """
@@ -162,11 +172,14 @@ def pack_documents(docs: DataFrame, sequence_words: int = SEQUENCE_WORDS, per_so
     shards = max(1, -(-chars // shard_chars))
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
+        F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"),
+        (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster"))
     return dealt.groupBy("shard").applyInArrow(_pack(sequence_words, per_source), _SCHEMA)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of the ``documents`` table goes when packed into sequences."""
+    """Where each piece of the ``documents`` table goes when packed into sequences, near duplicates apart."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return pack_documents(docs).drop("text")
+    # Rows that share an id are one document to the search for near duplicates.
+    clusters = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return pack_documents(docs.join(clusters, "doc_id", "left"), cluster="cluster").drop("text")
