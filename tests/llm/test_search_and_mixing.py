@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tillroll.llm.mixing import mix_sources, mixed_documents
-from tillroll.llm.packing import pack_documents, packed_sequences
+from tillroll.llm.packing import best_fit, pack_documents, packed_sequences
 from tillroll.llm.token_counts import PieceCounter, count_tokens
 from tillroll.llm.vector_search import nearest_vectors
 
@@ -118,6 +118,12 @@ def test_packing_keeps_texts_and_avoids_conflicts(spark):
     assert pack_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_a_source_takes_the_tightest_sequence_with_room_for_it():
+    assert best_fit([9, 8, 8, 1], ["a"] * 4, [1, 2, 3, 4], 10, 3) == [(0, 0), (1, 0), (2, 0), (0, 9)]
+    placed = best_fit([2] * 9, ["a"] * 7 + ["b"] * 2, [1, 1, *range(2, 9)], 10, 3)
+    assert [sequence for sequence, _ in placed] == [0, 1, 0, 0, 1, 1, 2, 0, 0]
+
+
 def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
     draw = random.Random(9)
     # Made-up texts: ten groups of twelve that differ in one word each, and a copy without an id.

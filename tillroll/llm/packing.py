@@ -83,21 +83,28 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
     """``(sequence, first word within it)`` for each item of at most ``capacity`` words."""
     repeated = {c for c, n in Counter(clusters).items() if n > 1}
     bit_of: dict = {}
-    seen: Counter = Counter()
+    used = 0
     spaces = OpenSequences(capacity)
     placed: list[tuple[int, int]] = [(0, 0)] * len(sizes)
     made = 0
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        # The documents of a source take turns in its ``per_source`` slots; a slot is used once per sequence.
-        slot = ("source", sources[i], seen[sources[i]] % per_source)
-        seen[sources[i]] += 1
-        bits = 1 << bit_of.setdefault(slot, len(bit_of))
+        # A source has ``per_source`` neighbouring bits, set from the lowest up: the highest one tells that it is full.
+        if ("source", sources[i]) not in bit_of:
+            bit_of["source", sources[i]] = used
+            used += per_source
+        lowest = bit_of["source", sources[i]]
+        own = 0
         if clusters[i] in repeated:
-            bits |= 1 << bit_of.setdefault(("cluster", clusters[i]), len(bit_of))
-        sequence, room, held = spaces.take(sizes[i], bits) or (made, capacity, 0)
+            if ("cluster", clusters[i]) not in bit_of:
+                bit_of["cluster", clusters[i]] = used
+                used += 1
+            own = 1 << bit_of["cluster", clusters[i]]
+        full = 1 << lowest + per_source - 1
+        sequence, room, held = spaces.take(sizes[i], own | full) or (made, capacity, 0)
+        taken = held >> lowest & (1 << per_source) - 1
         made += sequence == made
         placed[i] = (sequence, capacity - room)
-        spaces.put(sequence, room - sizes[i], held | bits)
+        spaces.put(sequence, room - sizes[i], held | own | (taken + 1) << lowest)
     return placed
 
 
