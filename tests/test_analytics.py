@@ -57,6 +57,15 @@ def test_forecast_beats_the_mean_of_four_weeks(spark, sf01):
     assert ours <= simple
 
 
+def test_forecast_remembers_old_sales(spark):
+    # Made up: product 1 sold 10 units in the last week, product 2 three years before.
+    orders = spark.sql("SELECT * FROM VALUES (1, TIMESTAMP'2026-10-28'), (2, TIMESTAMP'2023-11-01') AS t(order_id, order_date)")
+    lines = spark.sql("SELECT order_id AS order_detail_id, order_id, order_id AS product_id, 10 AS quantity, 1.0D AS unit_price,"
+                      " 10.0D AS total_price FROM VALUES (1), (2) AS t(order_id)")
+    forecast = TS.product_demand_forecast(lines.select("product_id"), lines, orders, weeks_ahead=1).collect()
+    assert {r.product_id: r.forecast_units for r in forecast} == pytest.approx({1: 10 * 0.03, 2: 10 * 0.03 * 0.97 ** 156})
+
+
 def test_forecast_ignores_later_orders(spark, sf001):
     lines, orders, products = load(spark, sf001, "order_details", "shop_orders", "products")
     whole = TS.product_demand_forecast(products, lines, orders)

@@ -399,20 +399,20 @@ FORECAST_AS_OF = "2026-11-02 00:00:00"
 
 
 def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataFrame, as_of=FORECAST_AS_OF,
-                            weeks_ahead: int = 4, history_weeks: int = 104, decay: float = 0.97) -> DataFrame:
+                            weeks_ahead: int = 4, decay: float = 0.97) -> DataFrame:
     """Expected units of every product in each of the weeks from ``as_of``, a Monday, on.
 
     The forecast is the mean of the product's weekly units before ``as_of``,
     in which a week weighs ``decay`` times as much as the week after it and
     weeks without a sale count as 0. Most products sell a few units a week, so
     a long memory beats a short one, while the weights still follow a trend.
-    Only orders dated in the ``history_weeks`` weeks before ``as_of`` are read.
+    All orders before ``as_of`` count.
     """
     start = timestamp_literal(as_of)
     # The week just before ``as_of`` has age 0.
     age = (F.datediff(F.to_date(start), TM.week_start("order_date")) / 7 - 1).cast("int")
-    past = orders.where((F.col("order_date") < start) & (age < history_weeks))
-    total_weight = (1 - decay ** history_weeks) / (1 - decay)
+    past = orders.where(F.col("order_date") < start)
+    total_weight = 1 / (1 - decay)
     weekly = (_dated_lines(lines.where("product_id IS NOT NULL"), past)
               .groupBy("product_id", age.alias("_age")).agg(F.sum("quantity").alias("_units")))
     mean = weekly.groupBy("product_id").agg(
