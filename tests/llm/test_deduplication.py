@@ -60,6 +60,15 @@ def test_near_duplicates_of_odd_tables(spark):
         [(0, True), (0, True), (7, True), (7, True)]
 
 
+def test_copies_with_shared_or_missing_ids_leave_one_text(spark):
+    draw = random.Random(4)
+    # Made-up texts; two different ones have the same id.
+    a, b, c, d = (" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(60)) for _ in range(4))
+    rows = [(7, a), (7, a), (None, a), (None, a), (8, b), (8, c), (8, c + " end"), (None, d), (None, d)]
+    kept = remove_repeats(drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == sorted([(7, a), (8, b), (8, c), (0, d)])
+
+
 def _without_repeats(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + WINDOW] for d in data for i in range(len(d) - WINDOW + 1))

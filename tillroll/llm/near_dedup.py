@@ -237,11 +237,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Rows with a null ``doc_id`` are all kept.
+    Rows that share a ``doc_id``, or have none, are compared by their texts like
+    any others, and of rows equal in both one is kept.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, percent)
-    dropped = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"), F.min(text).alias("_first")) \
+        .where("_rows > 1 OR doc_id IS NULL").drop("_rows")
+    own = F.col("doc_id").cast("bigint")
+    if shared.isEmpty():
+        rows = docs.withColumn("_key", own)
+    else:
+        # One text of each id keeps it. The others get keys above all usual ids, so that these are preferred.
+        other = F.col("doc_id").isNull() | (F.col("_first") != text)
+        made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+        rows = docs.join(shared.where("doc_id IS NOT NULL"), "doc_id", "left") \
+            .withColumn("_key", F.when(other, made).otherwise(own)).dropDuplicates(["_key"])
+    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words, percent)
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_key"))
+    return rows.join(dropped, "_key", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
