@@ -1,21 +1,21 @@
 """How far the sources of a language differ in their words, and by which words.
 
-Counts move between tasks under fixed-width digests of the terms. The texts of
-terms stay where they were counted, in a stored table whose text column is read
-again only for terms that many documents share. The smallest and largest text
-of each of these digests tell whether different terms meet in it; such terms
-are numbered and counted apart. Texts reach the result only for the terms that
-it lists.
+Counts move between tasks under fixed-width digests of the terms. A task writes
+each text once for a language, beside the number under which its counts refer
+to it. The smallest and largest text of a digest tell whether different terms
+meet in it; only the counts of such terms are joined with texts, to be counted
+apart. Other texts reach the result only for the terms that it lists.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ from tillroll.llm.storage import stored
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SCALE = 1_000_000_000
-HELD_TERMS = 300_000
+HELD_TERMS = 3_000_000
+BATCH_ROWS = 100_000
 CHUNK_TERMS = 4096
 BLOCK_SOURCES = 512
 
@@ -37,52 +38,88 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TERM_BYTES).split()
 
 
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct ``keys`` in order, each with the sum of its ``values``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
+
+
+COUNTS = "lang string, source string, digest bigint, place bigint, term string, uses bigint, documents bigint"
+
+
 def _count_terms(digest_bits: int, most_held: int):
-    """For each language and source of a task: documents, and for each term its digest, uses and documents."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.string()),
-                        ("uses", pa.int64()), ("documents", pa.int64())])
-
-    def rows(groups) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (uses, documents) in groups.items():
-            # The empty term, which no text has, stands for the group itself.
-            names = list(documents)
-            digests = [xxhash.xxh3_64_intdigest(t) >> (64 - digest_bits) if t else 0 for t in names]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(names)), pa.array([source] * len(names)),
-                pa.array(np.array(digests, dtype=np.uint64).view(np.int64)), pa.array([t.decode() for t in names]),
-                pa.array([uses[t] for t in names], pa.int64()), pa.array(documents.values(), pa.int64())], schema=schema)
+    """Counts of one task's terms: by source without their texts, and by language, with null as ``source``, with them.
+
+    ``place`` numbers the terms across tasks. Each source has one row without a place as well.
+    """
+    def columns(names: list[tuple], group: np.ndarray, digest, place, term, uses, documents) -> Iterator[pa.RecordBatch]:
+        langs, sources = (pa.array([n[i] for n in names], pa.string()) for i in (0, 1))
+        batch = pa.RecordBatch.from_arrays(
+            [langs.take(pa.array(group)), sources.take(pa.array(group)), digest, place, term, pa.array(uses), pa.array(documents)],
+            ["lang", "source", "digest", "place", "term", "uses", "documents"])
+        for at in range(0, len(group), BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+    def counted(groups: dict, number: dict, held: list, start: int) -> Iterator[pa.RecordBatch]:
+        names, langs = list(groups), sorted({lang for lang, _ in groups})
+        none = np.zeros(len(names), dtype=np.int64)
+        nulls = pa.nulls(len(names), pa.int64())
+        yield from columns(names, np.arange(len(names)), nulls, nulls, pa.nulls(len(names), pa.string()), none, none)
+        if not held:
+            return
+        digests = np.array([xxhash.xxh3_64_intdigest(t) >> (64 - digest_bits) for t in number], dtype=np.uint64).view(np.int64)
+        keys, uses = (np.concatenate(part) for part in zip(*held))
+        keys, uses, documents = _sums(keys, uses, np.ones(len(keys), dtype=np.int64))
+        group, term = keys >> 32, keys & 0xFFFFFFFF
+        yield from columns(names, group, pa.array(digests[term]), pa.array(start + term), pa.nulls(len(keys), pa.string()), uses, documents)
+        lang = np.searchsorted(langs, [lang for lang, _ in names])[group]
+        keys, uses, documents = _sums(lang << 32 | term, uses, documents)
+        lang, term = keys >> 32, keys & 0xFFFFFFFF
+        texts = pa.array([t.decode() for t in number]).take(pa.array(term))
+        yield from columns([(lang, None) for lang in langs], lang, pa.array(digests[term]), pa.array(start + term), texts, uses, documents)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-        held = 0
+        start = TaskContext.get().partitionId() << 40
+
+        def anew() -> tuple[defaultdict, defaultdict, list]:
+            # A new key gets the next number.
+            groups, number = defaultdict(), defaultdict()
+            groups.default_factory, number.default_factory = groups.__len__, number.__len__
+            return groups, number, []
+
+        (groups, number, held), size = anew(), 0
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                uses, documents = groups.setdefault((lang or "", source or ""), (Counter(), Counter()))
-                words = terms(text)
-                held -= len(documents)
-                uses.update(words)
-                documents.update({b"", *words})
-                held += len(documents)
-                if held > most_held:
-                    yield from rows(groups)
-                    groups, held = {}, 0
-        yield from rows(groups)
+                group, words = groups[lang or "", source or ""], terms(text)
+                if words:
+                    numbers = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
+                    distinct, uses = np.unique(numbers, return_counts=True)
+                    held.append((group << 32 | distinct, uses))
+                    size += len(distinct)
+                if size > most_held:
+                    yield from counted(groups, number, held, start)
+                    start += len(number)
+                    (groups, number, held), size = anew(), 0
+        yield from counted(groups, number, held, start)
     return run
 
 
-def _with_parts(counts: DataFrame, kept: DataFrame) -> DataFrame:
-    """``counts`` with ``part``: 0, or the number of the term among different ones with one digest.
+def _colliding(named: DataFrame, kept: DataFrame) -> DataFrame | None:
+    """``(lang, digest, place, part)`` of different terms that share a digest, numbered by ``part``; None without any.
 
     Only digests in ``kept`` matter, as terms that share a digest have at least the documents of each.
     """
-    texts = counts.where("term != ''").join(kept, ["lang", "digest"], "left_semi")
-    shared = texts.groupBy("lang", "digest").agg(F.min("term").alias("least"), F.max("term").alias("most")) \
-        .where("least != most").select("lang", "digest")
-    parts = stored(texts.join(shared, ["lang", "digest"], "left_semi").select("lang", "digest", "term").distinct()
-                   .withColumn("part", F.row_number().over(Window.partitionBy("lang", "digest").orderBy("term"))), "parts")
-    if parts.isEmpty():
-        return counts.withColumn("part", F.lit(0))
-    return counts.join(parts, ["lang", "digest", "term"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
+    texts = named.join(kept, ["lang", "digest"], "left_semi")
+    shared = stored(texts.groupBy("lang", "digest").agg(F.min("term").alias("least"), F.max("term").alias("most"))
+                    .where("least != most").select("lang", "digest"), "shared")
+    if shared.isEmpty():
+        return None
+    texts = texts.join(shared, ["lang", "digest"], "left_semi")
+    parts = texts.select("lang", "digest", "term").distinct() \
+        .withColumn("part", F.row_number().over(Window.partitionBy("lang", "digest").orderBy("term")))
+    return stored(texts.join(parts, ["lang", "digest", "term"]).select("lang", "digest", "place", "part"), "parts")
 
 
 def _share(count: Column, total: Column, kept: Column) -> Column:
@@ -159,18 +196,23 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     under digests of ``digest_bits`` bits; the result is the same for any number.
     """
     columns = [F.col(c).cast("string").alias(c) for c in ("lang", "source", "text")]
-    counts = stored(docs.select(*columns).mapInArrow(
-        _count_terms(digest_bits, HELD_TERMS),
-        "lang string, source string, digest bigint, term string, uses bigint, documents bigint"), "terms")
-    own = counts.where("term = ''").select("lang", "source").distinct()
-    found = counts.where("term != ''")
+    counts = stored(docs.select(*columns).mapInArrow(_count_terms(digest_bits, HELD_TERMS), COUNTS), "terms")
+    own = counts.where("source IS NOT NULL AND place IS NULL").select("lang", "source").distinct()
+    found = counts.where("source IS NOT NULL AND place IS NOT NULL").select("lang", "source", "digest", "place", "uses")
+    named = counts.where("source IS NULL").drop("source")
 
     def frequent(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy("lang", *key).agg(F.sum("documents").alias("documents"), F.sum("uses").alias("lang_uses")) \
             .where(F.col("documents") >= least_documents).drop("documents")
 
-    found = _with_parts(found, stored(frequent(found, "digest"), "frequent"))
-    vocabulary = stored(frequent(found, "digest", "part"), "vocabulary")
+    vocabulary = stored(frequent(named, "digest"), "frequent")
+    parts = _colliding(named, vocabulary)
+    if parts is None:
+        found, named, vocabulary = (rows.withColumn("part", F.lit(0)) for rows in (found, named, vocabulary))
+    else:
+        found, named = (rows.join(parts, ["lang", "digest", "place"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
+                        for rows in (found, named))
+        vocabulary = stored(frequent(named, "digest", "part"), "vocabulary")
     uses = stored(found.groupBy("lang", "source", "digest", "part").agg(F.sum("uses").alias("uses"))
                   .join(vocabulary, ["lang", "digest", "part"]), "uses")
 
@@ -198,7 +240,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     leading = stored(shares.where("above > 0").select("lang", "source", "digest", "part", "above")
                      .withColumn("rank", F.rank().over(by_value)).where(F.col("rank") <= top_terms), "leading")
     wanted = leading.select("lang", "digest", "part").distinct()
-    texts = found.join(wanted, ["lang", "digest", "part"], "left_semi") \
+    texts = named.join(wanted, ["lang", "digest", "part"], "left_semi") \
         .groupBy("lang", "digest", "part").agg(F.min("term").alias("item"))
     listed = leading.join(texts, ["lang", "digest", "part"]) \
         .select("lang", "source", F.lit("term").alias("part"), "item", F.col("above").alias("value"))
