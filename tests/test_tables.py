@@ -90,13 +90,30 @@ def test_failed_replacement_keeps_the_table(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception):
         store.overwrite(rows.select(F.raise_error(F.lit("made up for the test")).alias("n")), "numbers")
     assert store.read_stored(spark, "numbers").count() == 5
-    # Stopped after the old version moved away, the next look at the table brings it back.
-    store._rename(spark, "numbers", "_replaced_numbers_x")
-    assert store.exists(spark, "numbers")
     assert store.overwrite(rows.where("n < 2"), "numbers") == 2
     assert store.read_stored(spark, "numbers").count() == 2
 
 
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_ten_replacements_keep_one_earlier_version(spark, tmp_path, kind):
+    if kind == "catalog":
+        spark.sql("CREATE DATABASE IF NOT EXISTS tillroll_versions_test")
+    store = TableStore(root=str(tmp_path)) if kind == "folder" else TableStore(database="tillroll_versions_test")
+    for n in range(1, 11):
+        assert store.overwrite(spark.range(n), "numbers") == n
+    names = {p.name.removesuffix(".parquet") for p in tmp_path.iterdir()} if kind == "folder" else \
+        {t.name for t in spark.catalog.listTables("tillroll_versions_test")}
+    assert names == {"numbers", "_previous_numbers"}
+    assert store.read_stored(spark, "_previous_numbers").count() == 9
+    # Stopped after the table moved away: the old rows come back. Stopped one step later: the new ones stay.
+    store._rename(spark, "numbers", "_leaving_numbers")
+    assert store.exists(spark, "numbers") and store.read_stored(spark, "numbers").count() == 10
+    store._rename(spark, "numbers", "_leaving_numbers")
+    store._rename(spark, "_previous_numbers", "numbers")
+    assert store.overwrite(spark.range(3), "numbers") == 3
+    assert store.read_stored(spark, "_previous_numbers").count() == 9
+
+
 def test_replication_keeps_extra_columns_and_refuses_itself(spark, tmp_path):
     source = TableStore(root=str(tmp_path / "shop"))
     source.overwrite(spark.createDataFrame([(1, "Lamps", None, "new")],

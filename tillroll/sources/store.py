@@ -2,7 +2,7 @@
 
 A :class:`TableStore` says where a set of named tables lives. Every read
 applies the table's declared schema. A replacement is written in full beside the
-table and then renamed into place, so a failure leaves the previous table intact.
+table and then renamed into place, so a failure leaves the table intact.
 """
 
 from __future__ import annotations
@@ -78,68 +78,63 @@ class TableStore:
                                      self.read_partitions, self.fetch_size)
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        if self.root is not None:
-            self._restore(spark, name)
-            return _fs_exists(spark, self.location(name))
-        if self.database is not None:
-            return spark.catalog.tableExists(f"{self.database}.{name}")
+        if self.url is None:
+            self._settle(spark, name)
+            return self._present(spark, name)
         return jdbc.table_exists(spark, self.url, name, self.properties)
 
     # --------------------------------------------------------------- writes
     def overwrite(self, df: DataFrame, name: str) -> int:
         """Replace table ``name`` with the rows of ``df``, creating it if absent; returns the number of rows.
 
-        The rows are written once, next to the table, and take its place by
-        being renamed when they are complete. A failure before that leaves the
-        table as it was. In a folder the replaced version stays beside the table
-        under a name that starts with ``_replaced_``; removing old versions is up
-        to the owner of the folder. In a JDBC database, which can't rename
-        through Spark, the rows are copied from the staging table, which stays
-        if the copy fails.
+        The rows are written once, to table ``_previous_<name>``, whose own rows
+        are older than the table's. When they are complete, the two tables trade
+        names, so at most one earlier version is ever kept. A failure leaves the
+        table as it was, and a stop between two renames is put right at the next
+        call. One writer at a time may replace a table. In a JDBC database, which
+        can't rename through Spark, the rows are copied from a staging table, which
+        stays if the copy fails.
         """
         spark = df.sparkSession
-        mark = uuid.uuid4().hex[:12]
-        staging = f"_staging_{name}_{mark}"
-        try:
+        if self.url is not None:
+            staging = f"_staging_{name}_{uuid.uuid4().hex[:12]}"
             self._write(df, staging, "errorifexists")
             rows = self.read_stored(spark, staging).count()
-        except Exception:
-            self._drop_own(spark, staging)
-            raise
-        if self.url is not None:
             self._write(self.read_stored(spark, staging), name, "overwrite")
             self._drop_own(spark, staging)
             return rows
-        if self.exists(spark, name):
-            replaced = f"_replaced_{name}_{mark}"
-            self._rename(spark, name, replaced)
-            try:
-                self._rename(spark, staging, name)
-            except Exception:
-                self._rename(spark, replaced, name)
-                raise
+        self._settle(spark, name)
+        previous, leaving = f"_previous_{name}", f"_leaving_{name}"
+        self._write(df, previous, "overwrite")
+        rows = self.read_stored(spark, previous).count()
+        if self._present(spark, name):
+            self._rename(spark, name, leaving)
+            self._rename(spark, previous, name)
+            self._rename(spark, leaving, previous)
         else:
-            self._rename(spark, staging, name)
+            self._rename(spark, previous, name)
         return rows
 
+    def _present(self, spark: SparkSession, name: str) -> bool:
+        if self.root is not None:
+            return _fs_exists(spark, self.location(name))
+        return spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def _settle(self, spark: SparkSession, name: str) -> None:
+        """Finish or undo a replacement that was stopped between two renames."""
+        leaving = f"_leaving_{name}"
+        if self._present(spark, leaving):
+            self._rename(spark, leaving, f"_previous_{name}" if self._present(spark, name) else name)
+
     def _rename(self, spark: SparkSession, old: str, new: str) -> None:
         if self.root is None:
             spark.sql(f"ALTER TABLE `{self.database}`.`{old}` RENAME TO `{self.database}`.`{new}`")
             return
-        fs, path = _hadoop_path(spark, self.location(old))
-        if not fs.rename(path, _hadoop_path(spark, self.location(new))[1]):
+        fs, path = hadoop_path(spark, self.location(old))
+        if not fs.rename(path, hadoop_path(spark, self.location(new))[1]):
             raise OSError(f"{self.location(old)} could not be renamed to {self.location(new)}")
         spark.catalog.refreshByPath(self.location(new))
 
-    def _restore(self, spark: SparkSession, name: str) -> None:
-        """Bring back the last version of a table whose replacement was stopped between the two renames."""
-        if _fs_exists(spark, self.location(name)):
-            return
-        fs, pattern = _hadoop_path(spark, self.location(f"_replaced_{name}_*"))
-        versions = sorted(fs.globStatus(pattern) or [], key=lambda v: v.getModificationTime())
-        if versions:
-            fs.rename(versions[-1].getPath(), _hadoop_path(spark, self.location(name))[1])
-
     def append(self, df: DataFrame, name: str) -> None:
         """Append the rows of ``df`` to table ``name``, creating it if absent."""
         self._write(df, name, "append")
@@ -177,9 +172,9 @@ class TableStore:
 
     def _move_files(self, spark: SparkSession, staging: str, name: str, moved: list) -> None:
         """Move the data files of a finished copy into a table, noting each move in ``moved``."""
-        fs, table = _hadoop_path(spark, self.location(name))
+        fs, table = hadoop_path(spark, self.location(name))
         fs.mkdirs(table)
-        for file in fs.globStatus(_hadoop_path(spark, f"{self.location(staging)}/part-*")[1]):
+        for file in fs.globStatus(hadoop_path(spark, f"{self.location(staging)}/part-*")[1]):
             old = file.getPath()
             new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table, old.getName())
             if not fs.rename(old, new):
@@ -235,17 +230,17 @@ def same_table(spark: SparkSession, a: TableStore, b: TableStore) -> bool:
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return fs.makeQualified(hpath).toString()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -253,10 +248,10 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _fs_delete(spark: SparkSession, path: str) -> None:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.delete(hpath, True)
