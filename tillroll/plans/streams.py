@@ -12,6 +12,7 @@ from tillroll.plans.common import as_store, target_store
 from tillroll.session import streaming_checkpoint
 from tillroll.sources.store import is_folder
 from tillroll.streaming import changes as SC
+from tillroll.streaming import waits as W
 
 
 def _feed(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,3 +46,19 @@ def stream_hourly_order_revenue(spark: SparkSession, source, target=None, checkp
     return SC.stream_hourly_order_revenue(spark, _feed(spark, source),
                                           target_store(spark, target, "stream_hourly").root,
                                           checkpoint or streaming_checkpoint(spark, "hourly_order_revenue"))
+
+
+def order_delay_alerts(spark: SparkSession, source, target=None, checkpoint: str | None = None) -> DataFrame:
+    """Orders that weren't shipped within three days, appended to table ``order_delay_alerts`` as time passes."""
+    orders = as_store(source).read(spark, "shop_orders")
+    return W.order_delay_alerts(spark, _feed(spark, source), orders,
+                                f"{target_store(spark, target, 'stream_alerts').root}/order_delay_alerts",
+                                checkpoint or streaming_checkpoint(spark, "order_delay_alerts"))
+
+
+def stream_order_shipments(spark: SparkSession, source, target=None, checkpoint: str | None = None) -> DataFrame:
+    """Each order with its first shipment within three days, followed in table ``order_shipments``."""
+    orders = as_store(source).read(spark, "shop_orders")
+    return W.stream_order_shipments(spark, _feed(spark, source), orders,
+                                    f"{target_store(spark, target, 'stream_shipments').root}/order_shipments",
+                                    checkpoint or streaming_checkpoint(spark, "order_shipments"))

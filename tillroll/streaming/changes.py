@@ -6,10 +6,8 @@ checkpoint folder, and every sink is exactly-once: file sinks commit through
 their own log, and ``foreachBatch`` sinks apply idempotent upserts, so a
 micro-batch re-run after a failure writes the same rows again.
 
-Upserts into tables keyed by ``order_id`` rewrite only the hash buckets a
-micro-batch touches: the table is partitioned by ``_bucket`` and replaced
-with dynamic partition overwrite, so a batch costs in proportion to the
-orders it changes, not to the whole table.
+Results that change live in tables of :mod:`tillroll.streaming.buckets`: a batch
+rewrites only the buckets it touches, and a job may stop at any point.
 
 State grows with the number of distinct keys (change ids, orders); on a
 cluster, run these jobs with the RocksDB state store provider.
@@ -17,8 +15,6 @@ cluster, run these jobs with the RocksDB state store provider.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +23,10 @@ from tillroll import schema as S
 from tillroll.functions.money import cents
 from tillroll.functions.time import instant_wall_clock, wall_clock_instant
 from tillroll.operators import changes as C
+from tillroll.streaming import buckets as B
 
-DEFAULT_BUCKETS = 16
+# For a table that starts empty, whose size can't tell yet.
+EMPTY_TABLE_BUCKETS = 64
 LATE_ARRIVAL = "3 days 1 hour"
 
 
@@ -64,82 +62,43 @@ def stream_dedup_changes(spark: SparkSession, changes: DataFrame, sink: str, che
     return spark.read.schema(S.ORDER_CHANGES).parquet(sink)
 
 
-# ---------------------------------------------------------------- bucketed upserts
-
-def _bucket(col: str = "order_id", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def write_state(state: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a whole replica state, partitioned by order bucket."""
-    state.withColumn("_bucket", _bucket(buckets=buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(path)
-
+# ---------------------------------------------------------------- upserts
 
 STATE_SCHEMA = T.StructType(
     [T.StructField(f.name, f.dataType, True) for f in S.SHOP_ORDERS.fields]
     + [T.StructField("_in_snapshot", T.BooleanType()), T.StructField("_first_changed_at", T.TimestampNTZType()),
        T.StructField("_changed_at", T.TimestampNTZType()), T.StructField("_change_id", T.LongType()),
-       T.StructField("_deleted", T.BooleanType()), T.StructField("_bucket", T.IntegerType())]
+       T.StructField("_deleted", T.BooleanType())]
 )
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """A bucketed replica state, possibly empty."""
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def _upsert_orders(changes: DataFrame, state_path: str, checkpoint: str, output_mode: str = "append") -> DataFrame:
+    """Apply every available change to the stored state and return the orders it holds then.
 
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, path: str, scratch: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply a batch of changes to the bucketed replica state at ``path``.
-
-    The batch is first written to ``scratch`` so every later step reads the
-    same rows. Only the buckets holding a changed order are read and
-    rewritten; the new buckets are written whole to ``scratch`` and then
-    swapped in with dynamic partition overwrite, so a failure leaves each
-    bucket either old or new, and re-running the batch converges to the same
-    state because the upsert ignores changes the state already holds.
+    The state ignores changes that it already holds, so a batch that is run again does no harm.
     """
-    incoming, outgoing = f"{scratch}/in", f"{scratch}/out"
-    batch.dropDuplicates(["change_id"]).withColumn("_bucket", _bucket(buckets=buckets)) \
-        .write.mode("overwrite").parquet(incoming)
-    rows = spark.read.parquet(incoming)
-    touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-    if touched:
-        current = read_state(spark, path).where(F.col("_bucket").isin(touched)).drop("_bucket")
-        updated = C.apply_changes(current, rows.drop("_bucket")).withColumn("_bucket", _bucket(buckets=buckets))
-        updated.write.mode("overwrite").partitionBy("_bucket").parquet(outgoing)
-        (spark.read.parquet(outgoing).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(path))
-    _delete_own(spark, scratch)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    def apply(batch: DataFrame, _: int) -> None:
+        B.update(batch, state_path, STATE_SCHEMA, "order_id", C.apply_changes)
+
+    _run_available(changes.writeStream.outputMode(output_mode).foreachBatch(apply), checkpoint)
+    return C.visible_orders(B.read(changes.sparkSession, state_path, STATE_SCHEMA))
 
 
 def stream_order_changes_upsert(spark: SparkSession, changes: DataFrame, snapshot: DataFrame, target: str,
-                                checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                                checkpoint: str, buckets: int | None = None) -> DataFrame:
     """Continuously upsert the change stream into the orders replica at ``target``.
 
-    The replica starts as ``snapshot`` when it does not exist yet. Returns the
+    The replica starts as ``snapshot`` when it does not exist yet; unless given,
+    the number of its buckets follows from the snapshot's size. Returns the
     orders the replica holds after everything available has been processed.
     """
     state_path = f"{target.rstrip('/')}/orders_state"
-    # Spark marks a completed write with this file; an unfinished snapshot is written anew.
-    if not _exists(spark, f"{state_path}/_SUCCESS"):
-        write_state(C.orders_state(snapshot), state_path, buckets)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        scratch = f"{target.rstrip('/')}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        upsert_batch(spark, batch, state_path, scratch, buckets)
-
-    _run_available(changes.writeStream.foreachBatch(apply), checkpoint)
-    return C.visible_orders(read_state(spark, state_path).drop("_bucket"))
+    B.create(C.orders_state(snapshot), state_path, "order_id", buckets)
+    return _upsert_orders(changes, state_path, checkpoint)
 
 
 def stream_status_counts(spark: SparkSession, changes: DataFrame, target: str, checkpoint: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int = EMPTY_TABLE_BUCKETS) -> DataFrame:
     """Number of live orders per status, kept from the change stream alone.
 
     A streaming aggregate keeps each order's current change (its last by
@@ -149,27 +108,28 @@ def stream_status_counts(spark: SparkSession, changes: DataFrame, target: str, c
     written ``unknown``.
     """
     state_path = f"{target.rstrip('/')}/current_changes"
-    if not _exists(spark, state_path):
-        write_state(C.empty_state(spark), state_path, buckets)
+    B.create(C.empty_state(spark), state_path, "order_id", buckets)
     image = F.struct(*[F.col(c) for c in S.ORDER_CHANGES.fieldNames()])
     current = (
         changes.groupBy("order_id")
         .agg(F.max_by(image, F.struct("changed_at", "change_id")).alias("c"))
         .select("c.*")
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        scratch = f"{target.rstrip('/')}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        upsert_batch(spark, batch, state_path, scratch, buckets)
-
-    _run_available(current.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    live = C.visible_orders(read_state(spark, state_path).drop("_bucket"))
+    live = _upsert_orders(current, state_path, checkpoint, "update")
     return live.groupBy(F.coalesce(F.col("status"), F.lit("unknown")).alias("status")) \
         .agg(F.count(F.lit(1)).alias("orders"))
 
 
 # ---------------------------------------------------------------- windows
 
+HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("new_orders", T.LongType()),
+                              T.StructField("_revenue", T.DecimalType(28, 2))])
+
+
+def _replace_windows(held: DataFrame, changed: DataFrame) -> DataFrame:
+    return held.join(changed.select("window_start"), "window_start", "left_anti").unionByName(changed)
+
+
 def stream_hourly_order_revenue(spark: SparkSession, changes: DataFrame, target: str, checkpoint: str,
                                 late_arrival: str = LATE_ARRIVAL) -> DataFrame:
     """Hourly count and exact value of inserted orders, updated as late changes arrive.
@@ -190,27 +150,16 @@ def stream_hourly_order_revenue(spark: SparkSession, changes: DataFrame, target:
     windows = inserts.groupBy(F.window("_et", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("new_orders"), F.sum(cents("total_amount")).alias("_revenue"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(instant_wall_clock("w.start").alias("window_start"), "new_orders", "_revenue")
-        if _exists(spark, table):
-            kept = spark.read.parquet(table).join(rows.select("window_start"), "window_start", "left_anti")
-            rows = kept.unionByName(rows)
-        scratch = f"{target.rstrip('/')}/_scratch/windows-{batch_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("overwrite").parquet(scratch)
-        spark.read.parquet(scratch).write.mode("overwrite").parquet(table)
-        _delete_own(spark, scratch)
-
-    _run_available(windows.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    if not _exists(spark, table):
-        return spark.createDataFrame([], "window_start timestamp_ntz, new_orders bigint, revenue double")
-    return spark.read.parquet(table).select("window_start", "new_orders",
-                                            F.col("_revenue").cast("double").alias("revenue"))
+    B.create(spark.createDataFrame([], HOURLY_SCHEMA), table, "window_start", 1)
 
+    def apply(batch: DataFrame, _: int) -> None:
+        rows = batch.select(instant_wall_clock("w.start").alias("window_start"), "new_orders",
+                            F.col("_revenue").cast(HOURLY_SCHEMA["_revenue"].dataType).alias("_revenue"))
+        B.update(rows, table, HOURLY_SCHEMA, "window_start", _replace_windows)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    _run_available(windows.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    return B.read(spark, table, HOURLY_SCHEMA).select("window_start", "new_orders",
+                                                      F.col("_revenue").cast("double").alias("revenue"))
 
 
 HOURLY_ORDER_REVENUE_SQL = """
