@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import customers as CU
 from tillroll.operators import reports as R
 from tillroll.operators import timeseries as TS
+from tillroll.operators import waiting as WA
 from tillroll.plans import analytics as A
 from tillroll.plans.common import load
 from tests.oracle import assert_same_rows
@@ -34,6 +35,9 @@ CASES = [
     (A.basket_size_histogram, R.BASKET_SIZE_HISTOGRAM_SQL),
     (A.order_status_funnel, R.ORDER_STATUS_FUNNEL_SQL),
     (A.unified_customers, CU.UNIFIED_CUSTOMERS_SQL),
+    (A.sales_cube, R.SALES_CUBE_SQL),
+    (A.line_status_as_of, WA.LINE_STATUS_AS_OF_SQL),
+    (A.repurchase_survival, WA.REPURCHASE_SURVIVAL_SQL),
 ]
 
 

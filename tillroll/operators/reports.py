@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, exact_sum, exact_sum_or_zero, round_cents
 from tillroll.functions.text import canonical_label, normalized_email
+from tillroll.functions.time import month_start
+from tillroll.operators.graph import CATEGORY_PATHS_SQL, category_paths
 from tillroll.operators.joins import ENRICHED_ORDER_LINES_SQL
 from tillroll.operators.lines import distinct_lines
 
@@ -260,6 +262,40 @@ FROM e GROUP BY 1, 2
 """
 
 
+def sales_cube(enriched: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
+    """Lines, exact sales and distinct buyers for every combination of month, tier and root category, with all subtotals.
+
+    A null in one of the three columns stands for all its values. Lines are
+    summed per buyer before the combinations are formed, so eight copies are
+    made of the sums and not of the lines.
+    """
+    roots = (category_paths(categories).select("category_id", "root_id")
+             .join(categories.select(F.col("category_id").alias("root_id"), F.col("name").alias("root_category")), "root_id")
+             .select("category_id", "root_category"))
+    tiers = users.select("user_id", canonical_label("loyalty_status", TIER_LABELS, "None").alias("tier"))
+    per_buyer = (enriched.where("order_date IS NOT NULL")
+                 .groupBy("user_id", "category_id", month_start("order_date").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum(cents("total_price")).alias("_sales"))
+                 .join(tiers, "user_id").join(roots, "category_id", "left")
+                 .withColumn("root_category", F.coalesce("root_category", F.lit("None"))))
+    # The grand total of no rows is no row.
+    return (per_buyer.cube("month", "tier", "root_category")
+            .agg(F.sum("_lines").alias("lines"), F.coalesce(F.sum("_sales").cast("double"), F.lit(0.0)).alias("sales"),
+                 F.count_distinct("user_id").alias("buyers")).where("lines > 0"))
+
+
+SALES_CUBE_SQL = f"""
+WITH e AS ({ENRICHED_ORDER_LINES_SQL}), k AS ({CATEGORY_PATHS_SQL}),
+x AS (SELECT date_trunc('month', e.order_date)::DATE AS month, {_sql_label('u.loyalty_status', TIER_LABELS, 'None')} AS tier,
+             coalesce(r.name, 'None') AS root_category, e.total_price, e.user_id
+      FROM e JOIN users u ON u.user_id = e.user_id LEFT JOIN k ON k.category_id = e.category_id
+      LEFT JOIN product_categories r ON r.category_id = k.root_id WHERE e.order_date IS NOT NULL)
+SELECT month, tier, root_category, count(*)::BIGINT AS lines, coalesce(sum(total_price::DECIMAL(18,2)), 0)::DOUBLE AS sales,
+       count(DISTINCT user_id)::BIGINT AS buyers
+FROM x GROUP BY CUBE (month, tier, root_category) HAVING count(*) > 0
+"""
+
+
 def basket_size_histogram(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Number of orders by their count of distinct lines (0 for orders without lines)."""
     per_order = (

@@ -83,6 +83,28 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], carry: list[s
     return out.drop("_part", "_rn", "_g", *[f"_lag_{c}" for c in carry], *[f"_last_{c}" for c in carry])
 
 
+def latest_known(df: DataFrame, group: str, order: list[str], value: str, name: str,
+                 partitions: int | None = None) -> DataFrame:
+    """Add, as ``name``, the last ``value`` that isn't null in the row or those before it in its group.
+
+    With the moments asked about and the values known over time in one table,
+    this is an as-of join that sorts both sides once.
+    """
+    r = _layout(df, [group, *order], partitions)
+    w = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = r.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    # Only the first and last group of a partition can go on in another one.
+    ends = r.groupBy("_part").agg(F.array(F.min(group), F.max(group)).alias("_ends")) \
+        .select("_part", F.explode(F.array_distinct("_ends")).alias(group))
+    known = r.where(F.col(value).isNotNull()).join(F.broadcast(ends), ["_part", group], "left_semi") \
+        .groupBy("_part", group).agg(F.max_by(value, F.struct(*order)).alias("_known"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.join(known, ["_part", group], "left") \
+        .select("_part", group, F.last("_known", ignorenulls=True).over(before).alias("_carry"))
+    return local.join(F.broadcast(carry), ["_part", group], "left") \
+        .withColumn(name, F.coalesce("_local", "_carry")).drop("_part", "_local", "_carry")
+
+
 def count_below(df: DataFrame, value: str, descending: bool = False, partitions: int | None = None) -> DataFrame:
     """``(value, below)``: for each distinct ``value``, the number of rows with a strictly smaller one.
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import breaks as BR
 from tillroll.operators import customers as CU
+from tillroll.operators import lifetime as LT
+from tillroll.operators import names as N
+from tillroll.operators import reach as RE
 from tillroll.operators import reports as R
 from tillroll.operators import timeseries as TS
+from tillroll.operators import waiting as WA
 from tillroll.plans.common import load, target_store
 from tillroll.plans.marts import enriched_order_lines
 
@@ -119,3 +124,35 @@ def unified_customers(spark: SparkSession, source, target=None) -> DataFrame:
     store.overwrite(CU.orders_by_customer(orders, customers), "orders_by_customer")
     store.overwrite(CU.unified_customers(users, orders, customers), "unified_customers")
     return store.read(spark, "unified_customers")
+
+
+def sales_cube(spark: SparkSession, source) -> DataFrame:
+    return R.sales_cube(enriched_order_lines(spark, source), *load(spark, source, "users", "product_categories"))
+
+
+def similar_name_customers(spark: SparkSession, source) -> DataFrame:
+    return N.similar_name_customers(*load(spark, source, "users"))
+
+
+def line_status_as_of(spark: SparkSession, source) -> DataFrame:
+    return WA.line_status_as_of(*load(spark, source, "shop_orders", "order_changes"))
+
+
+def repurchase_survival(spark: SparkSession, source, as_of: str = WA.SURVIVAL_AS_OF) -> DataFrame:
+    return WA.repurchase_survival(*load(spark, source, "shop_orders"), as_of=as_of)
+
+
+def buyer_reach_by_period(spark: SparkSession, source, target=None) -> DataFrame:
+    """Write one summary per day to table ``daily_buyers`` and answer every calendar period from it."""
+    store = target_store(spark, target, "buyer_reach")
+    store.overwrite(RE.daily_buyers(*load(spark, source, "shop_orders")), "daily_buyers")
+    return RE.buyer_reach_by_period(store.read(spark, "daily_buyers"))
+
+
+def customer_lifetime_value(spark: SparkSession, source, as_of: str = LT.VALUE_AS_OF) -> DataFrame:
+    return LT.customer_lifetime_value(*load(spark, source, "shop_orders"), as_of=as_of)
+
+
+def category_revenue_breaks(spark: SparkSession, source, as_of: str = BR.BREAKS_AS_OF) -> DataFrame:
+    return BR.category_revenue_breaks(
+        *load(spark, source, "order_details", "shop_orders", "products", "product_categories"), as_of=as_of)
