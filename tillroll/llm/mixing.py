@@ -5,7 +5,9 @@ then expected ``target / size of the source`` copies each. Walking through the
 source, those expectations are summed up from one random offset, and a document
 is taken once for each whole number the sum crosses. The walk goes from short
 to long documents, so every range of lengths is sampled at the same rate and
-the words taken come close to the target even when a few documents are huge.
+the words taken come close to the target even when a few documents are huge. In
+a source of a few dozen documents a single one matters, so of some offsets, the
+first of them random, that with the nearest number of words is used.
 
 The running sum needs only a document's position within its source. Positions
 are put together from counts per source, length class and hash bucket, so that
@@ -23,6 +25,7 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 ROWS_PER_BUCKET = 50_000
 SEED = 20
+OFFSETS = 64
 
 _SOURCE = ["unnamed", "source"]
 _BUCKET = [*_SOURCE, "length_class", "bucket"]
@@ -56,6 +59,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
         .select(*_SOURCE, "source_size", "target")
 
 
+def _offsets(classes: DataFrame) -> DataFrame:
+    """The ``offset`` of each source at which the words taken come nearest to their target.
+
+    ``classes`` has a row per source and length class, with its documents
+    (``n``), their ``words``, the number of ``shorter`` documents and the
+    source's ``part``. Documents of one class are of nearly equal length, so the
+    number taken from each tells the words. Whole numbers are compared, which
+    makes reruns agree.
+    """
+    first = F.pmod(F.xxhash64(F.lit(SEED), *_SOURCE), F.lit(1 << 30)) / float(1 << 30)
+    trials = classes.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(OFFSETS - 1)))) \
+        .withColumn("offset", F.pmod(first + F.col("trial") / float(OFFSETS), F.lit(1.0)))
+    taken = F.floor(F.col("offset") + F.col("part") * (F.col("shorter") + F.col("n"))) \
+        - F.floor(F.col("offset") + F.col("part") * F.col("shorter"))
+    return trials.groupBy(*_SOURCE, "trial", "offset").agg(
+        F.abs(F.sum(F.floor(taken * F.col("words") / F.col("n"))) - F.floor(F.first("part") * F.first("source_size"))).alias("miss")) \
+        .groupBy(*_SOURCE).agg(F.min_by("offset", F.struct("miss", "trial")).alias("offset"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """How often the mix takes each document: ``doc`` (the input row), ``size``, ``source_size``, ``target``, ``copies``.
 
@@ -75,26 +97,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
         .withColumn("bucket", F.pmod("hashed", F.lit(buckets)))
 
     counts = stored(rows.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "buckets")
-    targets = source_targets(counts.groupBy(*_SOURCE).agg(F.sum("words").alias("source_size")), weights, max_copies)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
+    targets = source_targets(counts.groupBy(*_SOURCE).agg(F.sum("words").alias("source_size")), weights, max_copies) \
+        .withColumn("whole", F.floor(rate)).withColumn("part", rate - F.col("whole"))
     earlier = (Window.unboundedPreceding, -1)
-    classes = counts.groupBy(*_SOURCE, "length_class").agg(F.sum("n").alias("n")).withColumn(
-        "shorter", F.sum("n").over(Window.partitionBy(*_SOURCE).orderBy("length_class").rowsBetween(*earlier)))
+    classes = counts.groupBy(*_SOURCE, "length_class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).withColumn(
+        "shorter", F.coalesce(F.sum("n").over(Window.partitionBy(*_SOURCE).orderBy("length_class").rowsBetween(*earlier)), F.lit(0)))
+    targets = stored(targets.join(_offsets(classes.join(targets, _SOURCE)), _SOURCE), "targets")
     starts = counts.withColumn("within", F.sum("n").over(
         Window.partitionBy(*_SOURCE, "length_class").orderBy("bucket").rowsBetween(*earlier))) \
-        .join(classes.drop("n"), [*_SOURCE, "length_class"]).join(targets, _SOURCE) \
-        .select(*_BUCKET, "source_size", "target",
-                (F.coalesce("within", F.lit(0)) + F.coalesce("shorter", F.lit(0))).alias("start"))
+        .join(classes.drop("n", "words"), [*_SOURCE, "length_class"]).join(targets, _SOURCE) \
+        .select(*_BUCKET, "source_size", "target", "whole", "part", "offset",
+                (F.coalesce("within", F.lit(0)) + F.col("shorter")).alias("start"))
 
     order = Window.partitionBy(*_BUCKET).orderBy("hashed", "size")
     placed = rows.withColumn("place", F.row_number().over(order)).join(starts, _BUCKET)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    whole = F.floor("rate")
-    part = F.col("rate") - whole
-    offset = F.pmod(F.xxhash64(F.lit(SEED), *_SOURCE), F.lit(1 << 30)) / float(1 << 30)
     last = F.col("start") + F.col("place")
-    crossed = F.least(F.floor(offset + part * last) - F.floor(offset + part * (last - 1)), F.lit(1))
-    return placed.withColumn("rate", rate).select(
-        "doc", "size", "source_size", "target", (whole + crossed).cast("int").alias("copies"))
+    crossed = F.least(F.floor(F.col("offset") + F.col("part") * last) - F.floor(F.col("offset") + F.col("part") * (last - 1)), F.lit(1))
+    return placed.select("doc", "size", "source_size", "target", (F.col("whole") + crossed).cast("int").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
