@@ -46,14 +46,34 @@ def test_merge_in_batches_equals_merge_at_once(spark, sf001):
     assert sorted(C.visible_orders(state).collect()) == sorted(once.collect())
 
 
-def test_incremental_rerun_applies_nothing(spark, sf001, tmp_path):
+def test_merge_writes_the_orders_table(spark, sf001, tmp_path):
     from tillroll.sources.store import TableStore
-    store = TableStore(root=str(tmp_path / "inc"))
-    first = PC.refresh_user_mart_incrementally(spark, sf001, store)
-    assert first > 0
-    before = sorted(store.read(spark, "user_orders_mart", schema=None).collect())
-    assert PC.refresh_user_mart_incrementally(spark, sf001, store) == 0
-    assert sorted(store.read(spark, "user_orders_mart", schema=None).collect()) == before
+    for _ in range(2):
+        PC.merge_order_changes(spark, sf001, str(tmp_path))
+        assert_same_rows(TableStore(root=str(tmp_path)).read(spark, "shop_orders"), C.MERGE_ORDER_CHANGES_SQL, sf001)
+
+
+def test_incremental_mart_writes_only_buckets_of_touched_users(spark, sf001, tmp_path):
+    from tillroll.plans.common import load
+    from tillroll.sources.store import TableStore
+    source, folder = TableStore(root=str(tmp_path / "shop")), str(tmp_path / "inc")
+    for name in ("users", "product_categories", "products", "shop_orders", "order_details"):
+        source.overwrite(TableStore(root=sf001).read(spark, name), name)
+    (changes,) = load(spark, sf001, "order_changes")
+    last = changes.where("user_id IS NOT NULL AND op = 'update'").agg({"change_id": "max"}).first()[0]
+    source.overwrite(changes.where(f"change_id != {last}"), "order_changes")
+
+    def files():
+        return {p.relative_to(tmp_path) for p in (tmp_path / "inc" / "user_orders_mart").rglob("*.parquet")}
+
+    assert PC.refresh_user_mart_incrementally(spark, source, folder) > 0
+    before = files()
+    assert PC.refresh_user_mart_incrementally(spark, source, folder) == 0 and files() == before
+    source.overwrite(changes, "order_changes")
+    assert PC.refresh_user_mart_incrementally(spark, source, folder) == 1
+    # One change touches two buyers at most, and each lies in one bucket.
+    assert 1 <= len({p.parts[-2] for p in files() - before}) <= 2
+    assert_same_rows(PC.read_user_mart(spark, folder), PC.INCREMENTAL_USER_ORDERS_MART_SQL, sf001)
 
 
 @pytest.mark.parametrize("moment", ["2024-06-01 00:00:00", "2025-07-01 00:00:00", "2026-12-31 00:00:00"])

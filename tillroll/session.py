@@ -53,6 +53,11 @@ def run_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse}/tillroll_runs/{name}/{uuid.uuid4().hex}"
 
 
+def kept_location(spark: SparkSession, name: str) -> str:
+    """The folder under the session's warehouse in which all runs of a job keep what outlives a run."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillroll/{name}"
+
+
 def streaming_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh streaming checkpoint folder under the shared checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
