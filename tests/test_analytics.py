@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import coverage as CO
 from tillroll.operators import customers as CU
+from tillroll.operators import fulfilment as FU
 from tillroll.operators import reports as R
 from tillroll.operators import timeseries as TS
 from tillroll.operators import waiting as WA
@@ -38,6 +40,8 @@ CASES = [
     (A.sales_cube, R.SALES_CUBE_SQL),
     (A.line_status_as_of, WA.LINE_STATUS_AS_OF_SQL),
     (A.repurchase_survival, WA.REPURCHASE_SURVIVAL_SQL),
+    (A.mart_coverage_report, CO.MART_COVERAGE_REPORT_SQL),
+    (A.pending_order_fulfilment, FU.PENDING_ORDER_FULFILMENT_SQL),
 ]
 
 

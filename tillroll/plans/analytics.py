@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import breaks as BR
+from tillroll.operators import coverage as CO
 from tillroll.operators import customers as CU
+from tillroll.operators import fulfilment as FU
 from tillroll.operators import lifetime as LT
 from tillroll.operators import names as N
 from tillroll.operators import reach as RE
@@ -156,3 +158,15 @@ def customer_lifetime_value(spark: SparkSession, source, as_of: str = LT.VALUE_A
 def category_revenue_breaks(spark: SparkSession, source, as_of: str = BR.BREAKS_AS_OF) -> DataFrame:
     return BR.category_revenue_breaks(
         *load(spark, source, "order_details", "shop_orders", "products", "product_categories"), as_of=as_of)
+
+
+def mart_coverage_report(spark: SparkSession, source) -> DataFrame:
+    return CO.mart_coverage_report(*load(spark, source, "order_details", "shop_orders", "users", "products"))
+
+
+def pending_order_fulfilment(spark: SparkSession, source, target=None) -> DataFrame:
+    """Allocate stock to pending orders; what each line got goes to table ``stock_allocations``."""
+    orders, lines, products = load(spark, source, "shop_orders", "order_details", "products")
+    store = target_store(spark, target, "stock_allocations")
+    store.overwrite(FU.allocate_stock(orders, lines, products), "stock_allocations")
+    return FU.order_fulfilment(store.read(spark, "stock_allocations"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets as BK
+from tillroll.operators import communities as CM
 from tillroll.operators import graph as GR
 from tillroll.plans.common import load
 
@@ -31,3 +32,7 @@ def product_association_rules(spark: SparkSession, source) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, source) -> DataFrame:
     return BK.frequent_itemsets(*load(spark, source, "order_details"))
+
+
+def product_communities(spark: SparkSession, source) -> DataFrame:
+    return CM.product_communities(*load(spark, source, "order_details"))

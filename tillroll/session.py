@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for; a cluster deployment sets them in its defaults.
 RECOMMENDED_CONF = {
@@ -47,6 +47,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a new folder under the shared checkpoint folder.
+
+    Unlike after ``checkpoint()``, Spark then plans with the size of the files.
+    In a loop of joins, estimates carried over from turn to turn grow so large
+    that planning takes longer than the work.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output tables, under the session's warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
