@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tillroll.llm import repeats
+from tillroll.llm import near_dedup, repeats
 from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillroll.llm.phrase_fingerprint import fingerprint_documents, phrase_ends
 from tillroll.llm.repeats import WINDOW, remove_repeats, repeat_digests
@@ -36,9 +36,21 @@ def _shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates_equal_brute_force(spark, words):
-    rows = _documents()
+def _template_pages(pages=60):
+    """Made-up pages that share 60 % of their words, and near copies of some of them."""
+    draw = random.Random(6)
+    shared = [f"t{i}" for i in range(90)]
+    texts = [" ".join(shared + [f"u{draw.randrange(10 ** 9)}" for _ in range(30)]) for _ in range(pages)]
+    texts += [t.replace("t7 ", "other ") for t in texts[::7]]
+    return [(i + 1, t, None, "extra", "extra") for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("words, rows, block", [
+    (2, _documents(), 1000), (5, _documents(), 1000), (5, _documents(), 2),
+    (2, _template_pages(), 1000), (2, _template_pages(), 4)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, rows, block):
+    # With small blocks, most buckets are crowded and documents meet by their rarest shingles.
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block)
     sets = {r[0]: _shingles(r[1], words) for r in rows}
     group = {i: i for i in sets}
     for a in sets:
@@ -69,6 +81,16 @@ def test_copies_with_shared_or_missing_ids_leave_one_text(spark):
     assert sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept) == sorted([(7, a), (8, b), (8, c), (0, d)])
 
 
+def test_dropping_near_duplicates_keeps_columns_of_any_name(spark):
+    schema = "doc_id bigint, text string, _key string, first int, id string, row string, n int"
+    rows = [(1, "a b c d e f", "k", 1, "x", "r", 5), (2, "a b c d e f", "l", 2, "y", "s", 6), (3, "g", "m", 3, "z", "t", 7)]
+    for repeats_of_last in (0, 1):
+        docs = spark.createDataFrame(rows + rows[2:] * repeats_of_last, schema)
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def _without_repeats(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + WINDOW] for d in data for i in range(len(d) - WINDOW + 1))

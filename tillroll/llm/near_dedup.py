@@ -15,6 +15,12 @@ all others of it, in blocks. Sketches alone decide there which components may
 belong together, and each such family of components is then compared once, on
 full sets. Tasks return no more links than it takes to join their rows.
 
+Pages made from one template crowd the same buckets without being near
+duplicates. Where a bucket has too many documents outside its largest component,
+its documents meet by their rarest shingles instead. Two sets at the threshold
+always share one of those, whatever the order, and pages that have only the
+template in common share none.
+
 With 32 bands of 6 samples, a pair at the threshold of 0.8 shares no bucket
 with a probability of about 6 in 100,000; more similar pairs are missed less.
 """
@@ -39,6 +45,7 @@ SAMPLES = BANDS * ROWS
 SKETCH_LONGS = 8
 SKETCH_BITS = 64 * SKETCH_LONGS
 BLOCK_ROWS = 1000
+RARITY_SLOTS = 1 << 20
 
 _rng = np.random.default_rng(11)
 _MULTIPLY = (_rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -151,18 +158,27 @@ def _joining_links(differing: int, percent: int):
     return run
 
 
-def _links_between_components(rows: DataFrame, columns: DataFrame, differing: int, percent: int) -> DataFrame:
-    """Links between the components in each ``family`` of ``rows`` (``family``, ``node``, ``label``).
+def _mixed_families(rows: DataFrame) -> DataFrame:
+    """Each ``family`` of ``rows`` (``family``, ``node``, ``label``) with several components.
+
+    Has the family's number of ``rows``, its ``largest`` component and how many rows are ``outside`` that.
+    """
+    return rows.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("family").agg(F.sum("n").alias("rows"), F.max(F.struct("n", "label")).alias("most")) \
+        .where(F.col("rows") > F.col("most.n")) \
+        .select("family", "rows", F.col("most.label").alias("largest"), (F.col("rows") - F.col("most.n")).alias("outside"))
+
+
+def _compared(rows: DataFrame, families: DataFrame, columns: DataFrame,
+                              differing: int, percent: int) -> DataFrame:
+    """Joining links in each of the ``families`` of ``rows`` (``family``, ``node``, ``label``).
 
     ``columns`` has what to compare by ``node``. Rows outside a family's largest
     component meet all its rows; two rows of that component never meet.
     """
-    counts = rows.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
-    families = counts.groupBy("family").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("most")) \
-        .where(F.col("n") > F.col("most.n")).select(
-            "family", F.col("most.label").alias("largest"), F.ceil(F.col("n") / BLOCK_ROWS).alias("all"),
-            F.ceil((F.col("n") - F.col("most.n")) / BLOCK_ROWS).alias("others"))
-    met = rows.join(families, "family").join(columns, "node").withColumn("hashed", F.xxhash64("node"))
+    blocks = families.select("family", "largest", F.ceil(F.col("rows") / BLOCK_ROWS).alias("all"),
+                             F.ceil(F.col("outside") / BLOCK_ROWS).alias("others"))
+    met = rows.join(blocks, "family").join(columns, "node").withColumn("hashed", F.xxhash64("node"))
     every = met.withColumn("left", F.lit(False)).withColumn("b", F.pmod("hashed", "all")) \
         .withColumn("a", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     others = met.where("label != largest").withColumn("left", F.lit(True)).withColumn("a", F.pmod("hashed", "others")) \
@@ -171,6 +187,56 @@ def _links_between_components(rows: DataFrame, columns: DataFrame, differing: in
         .groupBy("family", "a", "b").applyInArrow(_joining_links(differing, percent), "src bigint, dst bigint")
 
 
+def _rarest(seen: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, labels, kept = batch.column(0).to_numpy(), batch.column(1).to_numpy(), []
+            for shingles in batch.column(2):
+                values = shingles.values.to_numpy()
+                spare = len(values) - -(-percent * len(values) // 100) + 1
+                kept.append(values[np.lexsort((values, seen[values % len(seen)]))[:spare]])
+            if kept:
+                each = [len(k) for k in kept]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(kept)), pa.array(np.repeat(nodes, each)), pa.array(np.repeat(labels, each))],
+                    ["family", "node", "label"])
+    return run
+
+
+def _by_rarest_shingles(rows: DataFrame, percent: int) -> DataFrame:
+    """A ``family`` per shingle for the rows (``node``, ``label``, ``shingles``) that have it among their rarest.
+
+    If two sets have a Jaccard similarity of ``percent`` / 100, each lacks at
+    most the remaining share of its shingles in the other. So under any common
+    order their first shingles, one more than that share, meet. How often
+    shingles occur is counted in ``RARITY_SLOTS`` slots; those that share a slot
+    only seem more frequent, which costs time but no link.
+    """
+    counts = rows.select(F.explode("shingles").alias("shingle")) \
+        .groupBy(F.pmod("shingle", F.lit(RARITY_SLOTS)).alias("slot")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    seen = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    return rows.select("node", "label", "shingles").mapInArrow(
+        _rarest(seen, percent), "family bigint, node bigint, label bigint")
+
+
+def _links_between_components(rows: DataFrame, sets: DataFrame, columns: DataFrame,
+                              differing: int, percent: int) -> DataFrame:
+    """Links between the components (``label``) in each ``family`` of ``rows`` (``family``, ``node``, ``label``).
+
+    Families with few rows outside their largest component compare those with
+    all. The rows of the others meet by their rarest shingles in ``sets``.
+    """
+    mixed = stored(_mixed_families(rows), "mixed")
+    links = _compared(rows, mixed.where(F.col("outside") <= BLOCK_ROWS), columns, differing, percent)
+    crowded = mixed.where(F.col("outside") > BLOCK_ROWS)
+    if not crowded.isEmpty():
+        crowd = rows.join(crowded, "family", "left_semi").select("node", "label").distinct().join(sets, "node")
+        rare = stored(_by_rarest_shingles(crowd, percent), "rarest")
+        links = links.union(_compared(rare, _mixed_families(rare), columns, differing, percent))
+    return stored(links, "links")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, transitively.
 
@@ -214,17 +280,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     labels = stored(members.join(components, "node", "left")
                     .select("node", F.coalesce("component", "node").alias("label")), "labels")
-    loose = stored(_links_between_components(
-        shared.select(F.col("key").alias("family"), "node").join(labels, "node"), sketches, differing, percent), "loose")
+    by_node = sets.withColumnRenamed("id", "node")
+    loose = _links_between_components(shared.select(F.col("key").alias("family"), "node").join(labels, "node"),
+                                      by_node, sketches, differing, percent)
     if not loose.isEmpty():
         named = labels.withColumnRenamed("label", "component")
         families = connected_components(
             loose.join(named.withColumnRenamed("node", "src"), "src").select("dst", F.col("component").alias("src"))
             .join(named.withColumnRenamed("node", "dst"), "dst").select("src", F.col("component").alias("dst")).distinct())
         rows = labels.join(families.select(F.col("node").alias("label"), F.col("component").alias("family")), "label")
-        more = _links_between_components(rows, sketches.join(sets.withColumnRenamed("id", "node"), "node"),
-                                         differing, percent)
-        components = connected_components(links.union(stored(more, "links")))
+        more = _links_between_components(rows, by_node, sketches.join(by_node, "node"), differing, percent)
+        components = connected_components(links.union(more))
 
     found = owners.join(components, "node", "left") \
         .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
@@ -240,21 +306,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Rows that share a ``doc_id``, or have none, are compared by their texts like
     any others, and of rows equal in both one is kept.
     """
+    # The row stays whole beside the keys, so its own columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"),
+                       F.col("text").cast("string").alias("text"))
     text = F.xxhash64("text")
-    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"), F.min(text).alias("_first")) \
-        .where("_rows > 1 OR doc_id IS NULL").drop("_rows")
-    own = F.col("doc_id").cast("bigint")
+    shared = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("first")) \
+        .where("n > 1 OR id IS NULL").drop("n")
     if shared.isEmpty():
-        rows = docs.withColumn("_key", own)
+        keyed = rows.withColumnRenamed("id", "doc_id")
     else:
         # One text of each id keeps it. The others get keys above all usual ids, so that these are preferred.
-        other = F.col("doc_id").isNull() | (F.col("_first") != text)
-        made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
-        rows = docs.join(shared.where("doc_id IS NOT NULL"), "doc_id", "left") \
-            .withColumn("_key", F.when(other, made).otherwise(own)).dropDuplicates(["_key"])
-    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words, percent)
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_key"))
-    return rows.join(dropped, "_key", "left_anti").select(docs.columns)
+        other = F.col("id").isNull() | (F.col("first") != text)
+        made = F.shiftrightunsigned(F.xxhash64("id", "text"), 2) + F.lit(1 << 62)
+        keyed = rows.join(shared.where("id IS NOT NULL"), "id", "left") \
+            .withColumn("doc_id", F.when(other, made).otherwise(F.col("id"))).dropDuplicates(["doc_id"])
+    dropped = near_duplicates(keyed, shingle_words, percent).where("NOT kept").select("doc_id")
+    return keyed.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
