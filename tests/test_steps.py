@@ -14,6 +14,10 @@ CASES = [
     (steps.orders_with_buyers, steps.ORDERS_WITH_BUYERS_SQL),
     (steps.orders_with_lines, steps.ORDERS_WITH_LINES_SQL),
     (steps.product_line_sales, steps.PRODUCT_LINE_SALES_SQL),
+    (steps.products_sold, steps.PRODUCTS_SOLD_SQL),
+    (steps.product_line_counts, steps.PRODUCT_LINE_COUNTS_SQL),
+    (steps.order_mean_line, steps.ORDER_MEAN_LINE_SQL),
+    (steps.user_largest_order, steps.USER_LARGEST_ORDER_SQL),
     (steps.user_distinct_orders, steps.USER_DISTINCT_ORDERS_SQL),
     (steps.user_first_line_category, steps.USER_FIRST_LINE_CATEGORY_SQL),
 ]

@@ -184,10 +184,10 @@ def test_failed_append_leaves_every_table(spark, tmp_path, monkeypatch):
         store.overwrite(rows, name)
     move = TableStore._move_files
 
-    def fail_at_third(self, spark, staging, name, moved):
-        if name == "c":
+    def fail_at_third(self, spark, old, new, files):
+        if new == "c":
             raise OSError("made up for the test")
-        move(self, spark, staging, name, moved)
+        move(self, spark, old, new, files)
 
     monkeypatch.setattr(TableStore, "_move_files", fail_at_third)
     with pytest.raises(OSError):
@@ -198,6 +198,42 @@ def test_failed_append_leaves_every_table(spark, tmp_path, monkeypatch):
     assert [store.read_stored(spark, n).count() for n in ("a", "b", "c")] == [10, 10, 10]
 
 
+def test_load_undoes_one_stopped_between_two_moves(spark, sf001, tmp_path, monkeypatch):
+    clean = TableStore(root=str(tmp_path / "clean"))
+    for name, df in G.generate_shop_tables(spark, _names(spark), scale=0.1, as_of="2026-01-01 00:00:00").items():
+        clean.overwrite(df, name)
+    target = TableStore(root=str(tmp_path / "target"))
+    move = TableStore._move_files
+
+    def stop_at_products(self, spark, old, new, files):
+        if new == "products":
+            raise OSError("made up for the test")
+        move(self, spark, old, new, files)
+
+    # As when the process is gone: nothing is undone or removed after the stop.
+    monkeypatch.setattr(TableStore, "_move_files", stop_at_products)
+    monkeypatch.setattr(TableStore, "undo_stopped_append", lambda self, spark: None)
+    monkeypatch.setattr(TableStore, "_drop_own", lambda self, spark, name: None)
+    with pytest.raises(OSError):
+        PT.load_tables(spark, clean, target)
+    assert target.read(spark, "users").count() > 0 and target.read(spark, "products").count() == 0
+    monkeypatch.undo()
+    loaded = {r.table_name: (r.violations, r.rows_loaded) for r in PT.load_tables(spark, clean, target).collect()}
+    for name in S.SHOP_TABLES:
+        assert loaded[name] == (0, clean.read(spark, name).count()) == (0, target.read(spark, name).count())
+
+
+def test_generated_users_follow_the_given_tiers(spark, tmp_path):
+    # Made-up users: three in four are Gold, none is Silver.
+    given = spark.range(1000).select(F.col("id").alias("user_id"), *[F.lit("x").alias(c) for c in (
+        "first_name", "last_name", "email", "phone")], F.lit(None).cast("timestamp").alias("registration_date"),
+        F.when(F.col("id") % 4 > 0, " gold").otherwise("Bronze").alias("loyalty_status"))
+    given.write.parquet(str(tmp_path / "users.parquet"))
+    counts = {r.loyalty_status: r["count"] for r in
+              PG.generate_users(spark, str(tmp_path)).groupBy("loyalty_status").count().collect()}
+    assert set(counts) == {"Gold", "Bronze"} and 0.7 < counts["Gold"] / sum(counts.values()) < 0.8
+
+
 def test_export_by_month_replaces_only_written_months(spark, odd, tmp_path):
     folder = str(tmp_path / "by_month")
     counts = {r.order_month: r.rows for r in PT.export_orders_by_month(spark, odd, folder).collect()}

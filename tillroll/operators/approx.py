@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import month_start
 from tillroll.operators.lines import distinct_lines
+from tillroll.session import checkpoint_dir
 
 
 def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, relative_sd: float = 0.03) -> DataFrame:
@@ -55,12 +56,14 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Per-product counts are combined map-side, so the final shuffle carries one
     row per product and partition; the counts reported are exact, well inside
-    the allowed error.
+    the allowed error. They are kept, one row per product, while their total is taken.
     """
+    checkpoint_dir(lines.sparkSession)
     counted = (
         distinct_lines(lines.select("order_detail_id", "product_id"))
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
+        .checkpoint(eager=True)
     )
     total = counted.agg(F.sum("lines_estimate")).first()[0] or 0
     return counted.where(F.col("lines_estimate") >= F.lit(min_share * total)) \

@@ -72,6 +72,15 @@ def pick(seed: int, name: str, row: Column, values: list[str]) -> Column:
     return F.element_at(arr, (F.pmod(draw(seed, name, row), F.lit(len(values))) + 1).cast("int"))
 
 
+def pick_by_share(seed: int, name: str, row: Column, shares: dict[str, int]) -> Column:
+    """Choice among the keys of ``shares``, each as likely as its part of their sum."""
+    drawn, below, choice = F.pmod(draw(seed, name, row), F.lit(max(1, sum(shares.values())))), 0, F
+    for value, share in shares.items():
+        below += share
+        choice = choice.when(drawn < below, value)
+    return choice
+
+
 def pick_key(seed: int, name: str, row: Column, parents: int) -> Column:
     """Uniform choice among dense parent keys ``1..parents``."""
     return (F.lit(1) + F.pmod(draw(seed, name, row), F.lit(max(parents, 1)))).cast("bigint")
@@ -85,11 +94,13 @@ def _size(base: int, scale: float) -> int:
     return max(1, int(round(base * scale)))
 
 
-def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of=None) -> DataFrame:
+def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of=None,
+                   tiers: dict[str, int] | None = None) -> DataFrame:
     """Users with unique e-mails: candidates repeating an earlier e-mail are skipped, keys dense from 1.
 
     The e-mail space grows with the scale but stays small enough that some
-    candidates collide, as drawing fake addresses does.
+    candidates collide, as drawing fake addresses does. ``tiers`` gives the share
+    of each loyalty tier; without it all are equally likely.
     """
     n = _size(BASE_SIZES["users"], scale)
     space = max(10, n * 4)
@@ -105,7 +116,7 @@ def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of
                         pick(seed, "users.domain", r, EMAIL_DOMAINS)).alias("email"),
         F.format_string("+1-555-%03d-%04d", uniform_int(seed, "users.phone_a", r, 0, 999),
                         uniform_int(seed, "users.phone_b", r, 0, 9999)).alias("phone"),
-        pick(seed, "users.loyalty_status", r, LOYALTY_TIERS).alias("loyalty_status"),
+        pick_by_share(seed, "users.loyalty_status", r, tiers or dict.fromkeys(LOYALTY_TIERS, 1)).alias("loyalty_status"),
     )
     kept = dedup_keep_first(candidates, ["email"], "_candidate")
     keyed = dense_sequence(kept, ["_candidate"], name="user_id").drop("_candidate")

@@ -312,8 +312,8 @@ def stock_cover_days(products: DataFrame, lines: DataFrame, orders: DataFrame, a
     recent = orders.where((F.col("order_date") >= end - F.expr(f"INTERVAL {days} DAYS")) & (F.col("order_date") < end)) \
         .select("order_id")
     units = (
-        distinct_lines(lines.select("order_detail_id", "order_id", "product_id", "quantity"), cluster_by="order_id")
-        .join(recent, "order_id", "left_semi")
+        lines.select("order_detail_id", "order_id", "product_id", "quantity").join(recent, "order_id", "left_semi")
+        .dropDuplicates(["order_id", "order_detail_id"])
         .groupBy("product_id").agg(F.sum("quantity").alias("units_30d"))
     )
     return (

@@ -31,8 +31,13 @@ def _keys(spark: SparkSession, source, name: str) -> DataFrame:
 
 
 def generate_users(spark: SparkSession, source, seed: int = 0) -> DataFrame:
-    """Users drawn at the size of the given users table."""
-    return G.generate_users(spark, _scale(spark, source, "users"), seed, GENERATION_AS_OF)
+    """As many users as are given, with loyalty tiers in the same shares; unknown tiers don't count."""
+    given = as_store(source).read(spark, "users")
+    tier = F.initcap(F.trim("loyalty_status"))
+    counts = {r["tier"]: r["count"] for r in given.groupBy(tier.alias("tier")).count()
+              .where(F.col("tier").isin(G.LOYALTY_TIERS)).collect()}
+    tiers = {t: counts[t] for t in G.LOYALTY_TIERS if t in counts}
+    return G.generate_users(spark, _scale(spark, source, "users"), seed, GENERATION_AS_OF, tiers)
 
 
 def generate_categories(spark: SparkSession, source, seed: int = 0) -> DataFrame:

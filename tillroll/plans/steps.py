@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_sum
 from tillroll.operators import joins as J
 from tillroll.operators import marts as M
+from tillroll.operators.lines import distinct_lines
 from tillroll.plans.common import load
 
 
@@ -100,6 +102,63 @@ FROM l WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
 
+def products_sold(spark: SparkSession, source) -> DataFrame:
+    """The groups of the product mart: every product with a line, with its name, description, category and price."""
+    lines, products = load(spark, source, "order_details", "products")
+    return products.select("product_id", "name", "description", "category_id", "price") \
+        .join(lines.select("product_id"), "product_id", "left_semi")
+
+
+PRODUCTS_SOLD_SQL = """
+SELECT product_id, name, description, category_id, price FROM products
+WHERE product_id IN (SELECT product_id FROM order_details WHERE product_id IS NOT NULL)
+"""
+
+
+def product_line_counts(spark: SparkSession, source) -> DataFrame:
+    """Per product: its lines, those that name an order and those with a price."""
+    (lines,) = load(spark, source, "order_details")
+    return distinct_lines(lines.select("order_detail_id", "order_id", "product_id", "total_price")) \
+        .where("product_id IS NOT NULL").groupBy("product_id") \
+        .agg(F.count(F.lit(1)).alias("lines"), F.count("order_id").alias("with_order"),
+             F.count("total_price").alias("with_price"))
+
+
+PRODUCT_LINE_COUNTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT product_id, count(*)::BIGINT AS lines, count(order_id)::BIGINT AS with_order,
+       count(total_price)::BIGINT AS with_price
+FROM l WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+
+def order_mean_line(spark: SparkSession, source) -> DataFrame:
+    """Per order: the mean price of its lines, an exact sum over a count; null if no line has a price."""
+    (lines,) = load(spark, source, "order_details")
+    return distinct_lines(lines.select("order_detail_id", "order_id", "total_price"), cluster_by="order_id") \
+        .where("order_id IS NOT NULL").groupBy("order_id").agg(F.try_divide(exact_sum("total_price"), F.count("total_price")).alias("mean_line"))
+
+
+ORDER_MEAN_LINE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT order_id, sum(total_price::DECIMAL(18,2))::DOUBLE / nullif(count(total_price), 0) AS mean_line
+FROM l WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+
+def user_largest_order(spark: SparkSession, source) -> DataFrame:
+    """Per buyer: the largest amount and the latest date among their orders."""
+    (orders,) = load(spark, source, "shop_orders")
+    return orders.where("user_id IS NOT NULL").groupBy("user_id") \
+        .agg(F.max("total_amount").alias("largest_amount"), F.max("order_date").alias("last_order"))
+
+
+USER_LARGEST_ORDER_SQL = """
+SELECT user_id, max(total_amount) AS largest_amount, max(order_date) AS last_order
+FROM shop_orders WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+
 def user_distinct_orders(spark: SparkSession, source) -> DataFrame:
     """Per buyer, the exact number of distinct orders that have at least one line."""
     orders, lines = load(spark, source, "shop_orders", "order_details")

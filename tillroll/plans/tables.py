@@ -88,10 +88,12 @@ def load_tables(spark: SparkSession, source, target=None, names=tuple(S.SHOP_TAB
     The batch is validated together with the rows already stored, by the
     rules of ``constraint_violations``, before anything is written. With any
     violation nothing is written; otherwise tables are appended parents
-    before children, all of them or none. Returns per table the violations found and the rows loaded.
+    before children, all of them or none. A load that was stopped half way is
+    undone first. Returns per table the violations found and the rows loaded.
     """
     src = as_store(source)
     dst = target_store(spark, target, "shop_store")
+    dst.undo_stopped_append(spark)
     for name in names:
         if not dst.exists(spark, name):
             dst.create_empty(spark, name, S.SHOP_TABLES[name])
@@ -115,6 +117,7 @@ def load_valid_rows(spark: SparkSession, source, target=None) -> DataFrame:
     """
     src = as_store(source)
     dst = target_store(spark, target, "valid_rows")
+    dst.undo_stopped_append(spark)
     for name, schema in S.SHOP_TABLES.items():
         if not dst.exists(spark, name):
             dst.create_empty(spark, name, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,43 +145,69 @@ class TableStore:
 
         Every batch is written in full beside its table before the first table
         changes. In a folder the finished files are then moved into the tables
-        in the order given, and moved back if one can't be. Catalog and JDBC
+        in the order given. Table ``_appending`` lists them while that lasts, so
+        that :meth:`undo_stopped_append` can take them back. Catalog and JDBC
         tables are appended from the finished copies one after another; Spark
-        can't undo such an append.
+        can't undo such an append. One writer at a time may append.
         """
         spark = next(iter(batches.values())).sparkSession
+        self.undo_stopped_append(spark)
         mark = uuid.uuid4().hex[:12]
-        staged, rows, moved = {}, {}, []
+        staged, rows = {}, {}
         try:
             for name, df in batches.items():
                 staged[name] = f"_staging_{name}_{mark}"
                 self._write(df, staged[name], "errorifexists")
                 rows[name] = self.read_stored(spark, staged[name]).count()
-            for name, staging in staged.items():
-                if self.root is None:
+            if self.root is None:
+                for name, staging in staged.items():
                     self.append(self.read_stored(spark, staging), name)
-                else:
-                    self._move_files(spark, staging, name, moved)
+            else:
+                files = [(n, staging, file) for n, staging in staged.items() for file in self._data_files(spark, staging)]
+                self._write(spark.createDataFrame(files, "name string, staging string, file string"),
+                            "_append_plan", "overwrite")
+                self._rename(spark, "_append_plan", "_appending")
+                for name, staging in staged.items():
+                    self._move_files(spark, staging, name, [f for n, _, f in files if n == name])
+                self._rename(spark, "_appending", "_append_plan")
         except Exception:
-            for fs, old, new in reversed(moved):
-                fs.rename(new, old)
+            self.undo_stopped_append(spark)
             raise
         finally:
             for staging in staged.values():
                 self._drop_own(spark, staging)
         return rows
 
-    def _move_files(self, spark: SparkSession, staging: str, name: str, moved: list) -> None:
-        """Move the data files of a finished copy into a table, noting each move in ``moved``."""
-        fs, table = hadoop_path(spark, self.location(name))
-        fs.mkdirs(table)
-        for file in fs.globStatus(hadoop_path(spark, f"{self.location(staging)}/part-*")[1]):
-            old = file.getPath()
-            new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table, old.getName())
-            if not fs.rename(old, new):
-                raise OSError(f"{old} could not be moved to {new}")
-            moved.append((fs, old, new))
-        spark.catalog.refreshByPath(self.location(name))
+    def undo_stopped_append(self, spark: SparkSession) -> None:
+        """Take back the files of an append to several tables that was stopped before its end.
+
+        The tables then hold what they held before it, and the same batch can be
+        appended again. Does nothing where no append was stopped.
+        """
+        if self.root is None or not self._present(spark, "_appending"):
+            return
+        for staging, moved in groupby(sorted(self.read_stored(spark, "_appending").collect(), key=lambda r: r["staging"]),
+                                      key=lambda r: r["staging"]):
+            moved = list(moved)
+            fs, table = hadoop_path(spark, self.location(moved[0]["name"]))
+            there = {f.getPath().getName() for f in fs.listStatus(table)} if fs.exists(table) else set()
+            self._move_files(spark, moved[0]["name"], staging, [r["file"] for r in moved if r["file"] in there])
+        self._rename(spark, "_appending", "_append_plan")
+
+    def _data_files(self, spark: SparkSession, name: str) -> list[str]:
+        fs, files = hadoop_path(spark, f"{self.location(name)}/part-*")
+        return [f.getPath().getName() for f in fs.globStatus(files)]
+
+    def _move_files(self, spark: SparkSession, old: str, new: str, files: list[str]) -> None:
+        """Move data files from the folder of table ``old`` to that of table ``new``."""
+        fs, folder = hadoop_path(spark, self.location(new))
+        fs.mkdirs(folder)
+        for file in files:
+            source, target = (hadoop_path(spark, f"{self.location(t)}/{file}")[1] for t in (old, new))
+            if not fs.rename(source, target):
+                raise OSError(f"{source} could not be moved to {target}")
+        spark.catalog.refreshByPath(self.location(old))
+        spark.catalog.refreshByPath(self.location(new))
 
     def create_empty(self, spark: SparkSession, name: str, schema: T.StructType) -> None:
         """Drop table ``name`` if present and recreate it empty with ``schema``."""
