@@ -136,7 +136,8 @@ def order_mean_line(spark: SparkSession, source) -> DataFrame:
     """Per order: the mean price of its lines, an exact sum over a count; null if no line has a price."""
     (lines,) = load(spark, source, "order_details")
     return distinct_lines(lines.select("order_detail_id", "order_id", "total_price"), cluster_by="order_id") \
-        .where("order_id IS NOT NULL").groupBy("order_id").agg(F.try_divide(exact_sum("total_price"), F.count("total_price")).alias("mean_line"))
+        .where("order_id IS NOT NULL").groupBy("order_id") \
+        .agg(F.try_divide(exact_sum("total_price"), F.count("total_price")).alias("mean_line"))
 
 
 ORDER_MEAN_LINE_SQL = """
