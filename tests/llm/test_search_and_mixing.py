@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tillroll.llm import vector_search
 from tillroll.llm.mixing import mix_sources, mixed_documents
 from tillroll.llm.packing import best_fit, pack_documents, packed_sequences
 from tillroll.llm.token_counts import PieceCounter, count_tokens
@@ -16,7 +17,9 @@ from tillroll.llm.vector_search import nearest_vectors
 DOCS = "doc_id bigint, text string, source string, size string"
 
 
-def test_neighbours_of_clustered_vectors_and_odd_rows(spark):
+@pytest.mark.parametrize("queries_at_once", [20_000, 7])
+def test_neighbours_of_clustered_vectors_and_odd_rows(spark, monkeypatch, queries_at_once):
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", queries_at_once)
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(20, 8)) * 4
     rows = [(i, (centres[i % 20] + draw.normal(size=8)).tolist()) for i in range(1500)]

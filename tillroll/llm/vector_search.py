@@ -265,15 +265,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         if parts[one] > 1:
             block, room = block + int(parts[one]), BLOCK_VECTORS
 
-    turns = max(1, -(-asked.count() // BLOCK_QUERIES))
+    each = asked.groupBy("vector").agg(F.min("query_id").alias("query")).select("query", "vector")
+    sent = stored(each.mapInArrow(_route(index, sizes, first_block, parts, (k + 1) * REPLICAS),
+                                  "block bigint, query bigint, vector array<double>, lists array<int>"), "sent")
+    # Only a block that more than BLOCK_QUERIES queries visit is read more than once.
+    turns = sent.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("turns"))
     at = F.col("list") + 1
     held = assigned.withColumn("block", F.element_at(F.array(*map(F.lit, first_block.tolist())), at) + F.pmod(
         F.xxhash64("id"), F.element_at(F.array(*map(F.lit, parts.tolist())), at))) \
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-    each = asked.groupBy("vector").agg(F.min("query_id").alias("query")).select("query", "vector")
-    sent = each.mapInArrow(_route(index, sizes, first_block, parts, (k + 1) * REPLICAS),
-                           "block bigint, query bigint, vector array<double>, lists array<int>") \
-        .withColumn("turn", F.pmod(F.xxhash64("query"), F.lit(turns)).cast("int"))
+        .join(turns, "block").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1))).drop("turns")
+    sent = sent.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("query"), "turns")).drop("turns")
     found = held.groupBy("block", "turn").cogroup(sent.groupBy("block", "turn")).applyInArrow(
         _search(k + 1), "query bigint, found array<struct<away: double, id: bigint>>")
     merged = found.groupBy("query").agg(
