@@ -275,3 +275,12 @@ def test_seed_to_marts_runs_end_to_end(spark, sf001, tmp_path):
     assert by[("replicate", "users")] == by[("generate", "users")]
     assert by[("refresh", "product_sales_mart")] > 0 and by[("refresh", "user_orders_mart")] > 0
     assert os.path.isdir(str(tmp_path / "run" / "marts" / "user_orders_mart.parquet"))
+
+
+def test_larger_tables_give_more_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    own, open_ = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(own, "4m")
+    spark.range(1).write.parquet(str(tmp_path / "numbers.parquet"))
+    assert TableStore(root=str(tmp_path)).read(session, "numbers").count() == 1
+    assert (session.conf.get(own), session.conf.get(open_)) == ("4m", "8m")

@@ -20,6 +20,13 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# How much of a table or a shuffle one task reads. Spark's own defaults deal the rows to as many tasks as there
+# are cores, so that a task's memory grows with the tables.
+TASK_SIZE_CONF = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def build_session(app_name: str = "tillroll", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Get or create a session with the recommended settings plus ``conf``."""
@@ -31,6 +38,13 @@ def build_session(app_name: str = "tillroll", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+def bound_tasks(spark: SparkSession) -> None:
+    """Have larger tables give more tasks instead of larger ones; what the session sets itself stays."""
+    for key, value in TASK_SIZE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
+from tillroll.session import bound_tasks
 from tillroll.sources import jdbc
 
 
@@ -55,6 +56,7 @@ class TableStore:
     # ---------------------------------------------------------------- reads
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table whole, in parallel, cast onto its declared schema."""
+        bound_tasks(spark)
         schema = schema or S.ALL_TABLES.get(name)
         if self.root is not None:
             reader = spark.read
