@@ -181,7 +181,8 @@ def test_an_alert_needs_no_further_change_and_certain_shipments_stay(spark, tmp_
     assert log.where("certain").count() == 1 and log.count() == 2
 
 
-@pytest.mark.parametrize("job,sql", [(PS.stream_order_shipments, W.STREAM_ORDER_SHIPMENTS_SQL)])
+@pytest.mark.parametrize("job,sql", [(PS.order_delay_alerts, W.ORDER_DELAY_ALERTS_SQL),
+                                     (PS.stream_order_shipments, W.STREAM_ORDER_SHIPMENTS_SQL)])
 def test_waits_are_followed_without_a_python_call_per_order(spark, sf001, monkeypatch, job, sql):
     # No Python worker can start, so all work on orders must be Spark's own.
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/python")
