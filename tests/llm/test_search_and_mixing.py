@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tillroll.llm import vector_search
+from tillroll.llm import mixing, vector_search
 from tillroll.llm.mixing import mix_sources, mixed_documents
 from tillroll.llm.packing import best_fit, pack_documents, packed_sequences
 from tillroll.llm.token_counts import PieceCounter, count_tokens
@@ -153,3 +153,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, request, which):
         assert docs.columns == columns, name
         assert docs.count() > 0
     assert corpus_pipeline.pack(spark, docs, folder).count() >= docs.count()
+
+
+def test_targets_of_sources_are_planned_once(spark, sf001, monkeypatch):
+    plans, stored = {}, mixing.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(mixing, "stored", noted)
+    mixing.source_mix(spark, sf001)
+    assert plans["targets"].count("row_number()") == 1

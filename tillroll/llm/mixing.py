@@ -29,6 +29,7 @@ OFFSETS = 64
 
 _SOURCE = ["unnamed", "source"]
 _BUCKET = [*_SOURCE, "length_class", "bucket"]
+_TARGETS = ["source_size", "target", "whole", "part"]
 
 
 def word_count(text: Column | str) -> Column:
@@ -60,11 +61,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
 
 
 def _offsets(classes: DataFrame) -> DataFrame:
-    """The ``offset`` of each source at which the words taken come nearest to their target.
+    """Each source's targets with the ``offset`` at which the words taken come nearest to them.
 
     ``classes`` has a row per source and length class, with its documents
     (``n``), their ``words``, the number of ``shorter`` documents and the
-    source's ``part``. Documents of one class are of nearly equal length, so the
+    source's targets. Documents of one class are of nearly equal length, so the
     number taken from each tells the words. Whole numbers are compared, which
     makes reruns agree.
     """
@@ -73,9 +74,9 @@ def _offsets(classes: DataFrame) -> DataFrame:
         .withColumn("offset", F.pmod(first + F.col("trial") / float(OFFSETS), F.lit(1.0)))
     taken = F.floor(F.col("offset") + F.col("part") * (F.col("shorter") + F.col("n"))) \
         - F.floor(F.col("offset") + F.col("part") * F.col("shorter"))
-    return trials.groupBy(*_SOURCE, "trial", "offset").agg(
-        F.abs(F.sum(F.floor(taken * F.col("words") / F.col("n"))) - F.floor(F.first("part") * F.first("source_size"))).alias("miss")) \
-        .groupBy(*_SOURCE).agg(F.min_by("offset", F.struct("miss", "trial")).alias("offset"))
+    return trials.groupBy(*_SOURCE, *_TARGETS, "trial", "offset").agg(
+        F.abs(F.sum(F.floor(taken * F.col("words") / F.col("n"))) - F.floor(F.col("part") * F.col("source_size"))).alias("miss")) \
+        .groupBy(*_SOURCE, *_TARGETS).agg(F.min_by("offset", F.struct("miss", "trial")).alias("offset"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     earlier = (Window.unboundedPreceding, -1)
     classes = counts.groupBy(*_SOURCE, "length_class").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).withColumn(
         "shorter", F.coalesce(F.sum("n").over(Window.partitionBy(*_SOURCE).orderBy("length_class").rowsBetween(*earlier)), F.lit(0)))
-    targets = stored(targets.join(_offsets(classes.join(targets, _SOURCE)), _SOURCE), "targets")
+    targets = stored(_offsets(classes.join(targets, _SOURCE)), "targets")
     starts = counts.withColumn("within", F.sum("n").over(
         Window.partitionBy(*_SOURCE, "length_class").orderBy("bucket").rowsBetween(*earlier))) \
         .join(classes.drop("n", "words"), [*_SOURCE, "length_class"]).join(targets, _SOURCE) \
