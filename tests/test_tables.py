@@ -284,3 +284,13 @@ def test_larger_tables_give_more_tasks_unless_the_session_says_otherwise(spark,
     spark.range(1).write.parquet(str(tmp_path / "numbers.parquet"))
     assert TableStore(root=str(tmp_path)).read(session, "numbers").count() == 1
     assert (session.conf.get(own), session.conf.get(open_)) == ("4m", "8m")
+
+
+def test_pieces_of_a_shuffle_do_not_grow_where_a_session_asks_for_few(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    spark.range(200_000).write.parquet(str(tmp_path / "numbers.parquet"))
+    shuffled = TableStore(root=str(tmp_path)).read(session, "numbers").repartition("id")
+    assert shuffled.rdd.getNumPartitions() > 4

@@ -21,10 +21,12 @@ RECOMMENDED_CONF = {
 }
 
 # How much of a table or a shuffle one task reads. Spark's own defaults deal the rows to as many tasks as there
-# are cores, so that a task's memory grows with the tables.
+# are cores, so that a task's memory grows with the tables. A shuffle is cut into many pieces first, since pieces are
+# only ever put together: with few of them, each would grow with the tables.
 TASK_SIZE_CONF = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
 }
 
 
