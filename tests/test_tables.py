@@ -294,3 +294,15 @@ def test_pieces_of_a_shuffle_do_not_grow_where_a_session_asks_for_few(spark, tmp
     spark.range(200_000).write.parquet(str(tmp_path / "numbers.parquet"))
     shuffled = TableStore(root=str(tmp_path)).read(session, "numbers").repartition("id")
     assert shuffled.rdd.getNumPartitions() > 4
+
+
+def test_a_best_seller_is_joined_and_counted_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.range(4_000_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("product_id"),
+                                  F.rand(1).alias("total_price")).write.parquet(str(tmp_path / "sales.parquet"))
+    sales = TableStore(root=str(tmp_path)).read(session, "sales")
+    joined = sales.join(session.range(4_000_000).withColumnRenamed("id", "product_id"), "product_id")
+    tasks = joined.groupBy("product_id", F.spark_partition_id()).agg(F.count("total_price").alias("n")).where("product_id = 1").collect()
+    assert sum(r.n for r in tasks) == 3_600_000
+    assert max(r.n for r in tasks) < 2_000_000

@@ -22,11 +22,15 @@ RECOMMENDED_CONF = {
 
 # How much of a table or a shuffle one task reads. Spark's own defaults deal the rows to as many tasks as there
 # are cores, so that a task's memory grows with the tables. A shuffle is cut into many pieces first, since pieces are
-# only ever put together: with few of them, each would grow with the tables.
+# only ever put together: with few of them, each would grow with the tables. Rows of one key can't be cut that way, so
+# a join deals those of a best seller or heavy buyer to several tasks as soon as they are more than two tasks' share.
 TASK_SIZE_CONF = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # Also where an aggregation on the same key would otherwise do without a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
