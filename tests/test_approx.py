@@ -1,6 +1,7 @@
 """Approximate aggregates within their error bounds of the exact answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import approx as AP
 from tillroll.plans import approximate as PX
@@ -48,3 +49,15 @@ def test_heavy_hitters(spark, request, which):
     assert {p for p, k in counts.items() if k >= 0.01 * total} <= set(got)
     assert all(counts[p] >= 0.005 * total for p in got)
     assert all(abs(got[p] - counts[p]) <= 0.001 * total for p in got)
+
+
+def test_purchases_are_gathered_by_product_before_they_are_sketched(spark):
+    # Made-up purchases: each file holds lines of all products.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = session.range(40_000).select(F.col("id").alias("order_id"), (F.col("id") % 1_000).alias("product_id"))
+    got = AP.approx_distinct_buyers_per_product(lines, session.range(40_000).selectExpr("id AS order_id", "id AS user_id"))
+    assert got.count() == 1_000
+    assert got.agg(F.min("buyers_estimate")).first()[0] > 30
+    assert "REBALANCE_PARTITIONS_BY_COL" in got._jdf.queryExecution().executedPlan().toString()

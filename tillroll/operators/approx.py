@@ -19,11 +19,14 @@ def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, rela
     """Estimated number of distinct buyers of each product (relative standard deviation ``relative_sd``).
 
     Repeated lines do not change a distinct count, so lines are not deduplicated.
+    A task keeps a sketch of over 1 KB for each product it meets, so purchases are
+    first gathered by product; those of a best seller still go to several tasks.
     """
     buyers = orders.select("order_id", "user_id").where(F.col("user_id").isNotNull())
     return (
         lines.select("order_id", "product_id").where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
         .join(buyers, "order_id")
+        .select("product_id", "user_id", F.xxhash64("product_id").alias("_deal")).hint("rebalance", "_deal")
         .groupBy("product_id")
         .agg(F.approx_count_distinct("user_id", relative_sd).cast("double").alias("buyers_estimate"))
     )
