@@ -1,6 +1,7 @@
 """Constraint checks, quarantine, profile and load preparation against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import lines as L
 from tillroll.operators import prepare as P
@@ -38,3 +39,20 @@ def test_dense_sequence_independent_of_partitions(spark, sf001):
     b = {r.change_id: r.seq for r in P.dense_sequence(distinct, ["captured_at", "change_id"], partitions=7).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_lines_of_a_best_seller_are_classified_in_several_tasks(spark):
+    session = spark.newSession()
+    for key, value in (("autoBroadcastJoinThreshold", "-1"), ("adaptive.advisoryPartitionSizeInBytes", "64k"),
+                       ("adaptive.coalescePartitions.minPartitionSize", "16k"),
+                       ("adaptive.skewJoin.skewedPartitionThresholdInBytes", "128k"), ("adaptive.forceOptimizeSkewedJoin", "true")):
+        session.conf.set(f"spark.sql.{key}", value)
+    lines = session.range(100_000).selectExpr(
+        "id AS order_detail_id", "id AS order_id", "if(id % 10 = 0, id, 1) AS product_id", "1 AS quantity",
+        "rand(1) AS price_per_unit", "rand(2) AS total_price")
+    ids = session.range(100_000)
+    found = Q.classify_order_details(lines, ids.toDF("order_id"), ids.toDF("product_id").union(ids.toDF("product_id")))
+    tasks = found.where("reason IS NULL").groupBy(F.spark_partition_id()).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_price")).collect()
+    assert sum(r.n for r in tasks) == 100_000
+    assert max(r.n for r in tasks) < 50_000

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators.lines import distinct_lines
-from tillroll.session import checkpoint_dir
+from tillroll.session import checkpoint_dir, written
 
 VIOLATION_DDL = "table_name string, column_name string, rule string, row_key bigint"
 VIOLATION_COLUMNS = ["table_name", "column_name", "rule", "row_key"]
@@ -286,7 +286,8 @@ def classify_order_details(lines: DataFrame, orders: DataFrame, products: DataFr
     """Each distinct line with the first reason it must be quarantined, or null when it is clean."""
     order_keys = (orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
         .withColumn("_order_known", F.lit(True)))
-    product_keys = (products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # Read back, the keys take no aggregation right before the join, so it can deal a best seller's lines to several tasks.
+    product_keys = (written(products.select("product_id").where(F.col("product_id").isNotNull()).distinct(), "product_keys")
         .withColumn("_product_known", F.lit(True)))
     # Lines without an order all have the same key, so they are kept out of the join on it.
     ordered = distinct_lines(lines.where("order_id IS NOT NULL"), cluster_by="order_id") \
