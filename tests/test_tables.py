@@ -306,3 +306,7 @@ def test_a_best_seller_is_joined_and_counted_in_several_tasks(spark, tmp_path):
     tasks = joined.groupBy("product_id", F.spark_partition_id()).agg(F.count("total_price").alias("n")).where("product_id = 1").collect()
     assert sum(r.n for r in tasks) == 3_600_000
     assert max(r.n for r in tasks) < 2_000_000
+
+
+def test_more_generated_rows_give_more_tasks(spark):
+    assert G.generate_order_details(spark, orders=10, products=10, scale=3_000).rdd.getNumPartitions() >= 12

@@ -48,6 +48,9 @@ ORDER_STATUSES = ["Pending", "Completed", "Shipped"]
 
 BASE_SIZES = {"users": 1500, "product_categories": 50, "products": 1000, "shop_orders": 1000, "order_details": 2000}
 
+# Rows that one task generates at most.
+ROWS_PER_TASK = 500_000
+
 
 def draw(seed: int, name: str, row: Column) -> Column:
     """A non-negative 64-bit draw for column ``name`` of row ``row``."""
@@ -94,6 +97,11 @@ def _size(base: int, scale: float) -> int:
     return max(1, int(round(base * scale)))
 
 
+def _ids(spark: SparkSession, n: int) -> DataFrame:
+    """``id`` from 1 to ``n``; more rows give more tasks, not larger ones."""
+    return spark.range(1, n + 1, 1, max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK)))
+
+
 def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of=None,
                    tiers: dict[str, int] | None = None) -> DataFrame:
     """Users with unique e-mails: candidates repeating an earlier e-mail are skipped, keys dense from 1.
@@ -105,7 +113,7 @@ def generate_users(spark: SparkSession, scale: float = 1.0, seed: int = 0, as_of
     n = _size(BASE_SIZES["users"], scale)
     space = max(10, n * 4)
     r = F.col("id")
-    candidates = spark.range(1, n + 1).select(
+    candidates = _ids(spark, n).select(
         F.col("id").alias("_candidate"),
         pick(seed, "users.first_name", r, FIRST_NAMES).alias("first_name"),
         pick(seed, "users.last_name", r, LAST_NAMES).alias("last_name"),
@@ -146,7 +154,7 @@ def generate_products(spark: SparkSession, categories: int, scale: float = 1.0,
     """Products in uniformly drawn categories with prices of 10 to 1,000 and stock of 10 to 500."""
     n = _size(BASE_SIZES["products"], scale)
     r = F.col("id")
-    df = spark.range(1, n + 1).select(
+    df = _ids(spark, n).select(
         F.col("id").alias("product_id"),
         pick(seed, "products.name", r, WORDS).alias("name"),
         F.substring(_words(seed, "products.description", r, 12), 1, 200).alias("description"),
@@ -161,7 +169,7 @@ def generate_orders(spark: SparkSession, users: int, scale: float = 1.0, seed: i
     """Orders of uniformly drawn users with amounts of 50 to 5,000 and one of three statuses."""
     n = _size(BASE_SIZES["shop_orders"], scale)
     r = F.col("id")
-    df = spark.range(1, n + 1).select(
+    df = _ids(spark, n).select(
         F.col("id").alias("order_id"),
         pick_key(seed, "shop_orders.user_id", r, users).alias("user_id"),
         uniform_cents(seed, "shop_orders.total_amount", r, 50, 5000).alias("total_amount"),
@@ -175,7 +183,7 @@ def generate_order_details(spark: SparkSession, orders: int, products: int, scal
     """Lines with order and product drawn independently, quantity 1 to 10 and unrelated amounts."""
     n = _size(BASE_SIZES["order_details"], scale)
     r = F.col("id")
-    df = spark.range(1, n + 1).select(
+    df = _ids(spark, n).select(
         F.col("id").alias("order_detail_id"),
         pick_key(seed, "order_details.order_id", r, orders).alias("order_id"),
         pick_key(seed, "order_details.product_id", r, products).alias("product_id"),
