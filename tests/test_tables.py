@@ -177,6 +177,24 @@ def test_a_rejected_category_rejects_all_below_it(spark):
     assert found == {1: "not_null", **{i: "foreign_key" for i in range(2, 10)}, 30: "foreign_key"}
 
 
+def test_keys_of_a_first_batch_are_judged_without_a_join(spark):
+    # Made up: user 1 comes twice, one has no key, and 3 repeats the e-mail of 2.
+    rows = [(1, "a@x"), (1, "a@x"), (2, "b@x"), (3, "b@x"), (None, "c@x"), (4, None)]
+    users = spark.createDataFrame([(i, "f", "l", email, None, None, None) for i, email in rows],
+                                  ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SHOP_TABLES["users"].fields))
+    empty = {n: spark.createDataFrame([], s) for n, s in S.SHOP_TABLES.items()}
+    by_key = Q._reject_repeats(users.withColumn("rule", F.lit(None).cast("string")), users.limit(0), "user_id", "user_id")
+    assert "Join" not in by_key._jdf.queryExecution().optimizedPlan().toString()
+
+    def judged(*stored):
+        found = Q.judge_batch(empty | {"users": users}, *stored)["users"].select("user_id", "email", "rule").collect()
+        return sorted(map(tuple, found), key=str)
+
+    expected = [(1, "a@x", None), (1, "a@x", None), (2, "b@x", None), (3, "b@x", "unique"), (4, None, "not_null"), (None, "c@x", "not_null")]
+    assert judged() == judged(empty) == expected
+    assert [r[2] for r in judged(empty | {"users": users.where("user_id = 1")})] == ["unique", "unique", None, "unique", "not_null", "not_null"]
+
+
 def test_failed_append_leaves_every_table(spark, tmp_path, monkeypatch):
     store = TableStore(root=str(tmp_path))
     rows = spark.range(5).withColumnRenamed("id", "n")

@@ -164,11 +164,13 @@ def _first_row_fault(table: str) -> Column:
 
 def _reject_repeats(df: DataFrame, stored: DataFrame, key: str, col: str) -> DataFrame:
     """Mark ``unique`` where ``col`` repeats a stored value or that of a smaller key that is still valid."""
-    valid = F.when(F.col("rule").isNull(), F.col(key))
-    first = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(valid).alias("_first"))
     taken = stored.where(F.col(col).isNotNull()).select(col, F.lit(True).alias("_taken")).distinct()
-    repeated = F.col("_taken").isNotNull() | (F.col(key) > F.col("_first"))
-    return (df.join(first.join(taken, col, "left"), col, "left")
+    repeated = F.col("_taken").isNotNull()
+    if col != key:  # Equal keys are never smaller than each other.
+        valid = F.when(F.col("rule").isNull(), F.col(key))
+        taken = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.min(valid).alias("_first")).join(taken, col, "left")
+        repeated |= F.col(key) > F.col("_first")
+    return (df.join(taken, col, "left")
             .withColumn("rule", F.coalesce("rule", F.when(repeated, "unique"))).drop("_first", "_taken"))
 
 
@@ -204,16 +206,18 @@ def _reject_below_rejected(categories: DataFrame, stored: DataFrame) -> DataFram
             .withColumn("rule", F.coalesce("rule", F.when(F.col("_bad"), "foreign_key"))).drop("_bad"))
 
 
-def judge_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def judge_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The rows of a batch of the shop tables with the ``rule`` for which each is rejected, or null.
 
     The first rule that applies counts: ``not_null``, ``max_length``,
     ``unique`` (a key or e-mail already stored, or an e-mail of a smaller
     user id that passes the first two), ``foreign_key`` (a reference to a row
     that is neither stored nor valid). So a rejected parent takes its children
-    with it. Copies of an order line count once.
+    with it. Copies of an order line count once. Without ``stored``, no row is
+    stored yet.
     """
-    checkpoint_dir(next(iter(batch.values())).sparkSession)
+    # Spark leaves out joins with a table that it knows to be empty, and with them a shuffle of the batch.
+    stored = stored or {table: rows.limit(0) for table, rows in batch.items()}
     judged: dict[str, DataFrame] = {}
     for table, schema in S.SHOP_TABLES.items():
         df = distinct_lines(batch[table]) if table == "order_details" else batch[table]
@@ -228,7 +232,7 @@ def judge_batch(batch: dict[str, DataFrame], stored: dict[str, DataFrame]) -> di
                 continue
             valid = judged[parent].where("rule IS NULL").select(parent_col)
             df = _reject_orphans(df, col, valid.unionByName(stored[parent].select(parent_col)))
-        judged[table] = df.select(*schema.fieldNames(), "rule").checkpoint(eager=True)
+        judged[table] = written(df.select(*schema.fieldNames(), "rule"), f"judged_{table}")
     return judged
 
 

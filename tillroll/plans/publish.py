@@ -66,7 +66,7 @@ def nightly_publish(spark: SparkSession, source, target=None) -> DataFrame:
 
     orders = merge_order_changes(spark, source, TableStore(root=f"{store.root.rstrip('/')}/replica"))
     batch = {name: as_store(source).read(spark, name) for name in S.SHOP_TABLES if name != "shop_orders"} | {"shop_orders": orders}
-    judged = Q.judge_batch(batch, {name: spark.createDataFrame([], schema) for name, schema in S.SHOP_TABLES.items()})
+    judged = Q.judge_batch(batch)
     for name, rows in judged.items():
         put(rows.where("rule IS NULL").drop("rule"), name)
         put(rows.where("rule IS NOT NULL"), f"{name}_quarantine")
