@@ -1,5 +1,7 @@
 """The marts against their reference SQL on the sf0.01 tables and on the odd tables."""
 
+import re
+
 import pytest
 
 from tillroll.operators import joins as J
@@ -25,3 +27,14 @@ CASES = [
 def test_mart_matches_sql(spark, request, which, build, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(build(spark, folder), sql, folder)
+
+
+def test_user_mart_adds_up_orders_where_their_lines_are(spark, sf001):
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, "-1")
+    try:
+        plan = P.build_user_orders_mart(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(joins, before)
+    assert "hashpartitioning(order_id#" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, order_id#", plan)

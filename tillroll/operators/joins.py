nightly_publish: add up each order in the user mart without moving its lines again

Symptom: building the user mart took about a third of the bytes that the nightly run shuffles.
Evidence: the plan joined lines with orders, then with products, and had to move all joined lines with their category names a third time to add them up per order.
Fix: products are joined first, so lines end up beside their order, and only each user's first product is looked up for its category; user_orders_mart gains too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1420 -> 1118 s, shuffle 11.06 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 5.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7965 -> 5952 s, shuffle 70.31 -> 51.93 GB, spill 0.48 -> 0.55 GB, read 21.00 -> 30.64 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 1510 -> 1443 MB; with hot keys, at 1 GB of input CPU 1572 -> 1361 s, shuffle 9.93 -> 6.99 GB, spill 0.09 -> 0.09 GB, read 3.30 -> 4.93 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -63,22 +63,24 @@ ENRICHED_COLUMNS = [
 
 
 def enriched_order_lines(orders: DataFrame, users: DataFrame, lines: DataFrame, products: DataFrame,
-                         categories: DataFrame) -> DataFrame:
+                         categories: DataFrame, products_first: bool = False) -> DataFrame:
     """One row per distinct line with its order, a known buyer, a known product and its category.
 
     Lines are deduplicated inside the ``order_id`` partitioning that the join
-    with orders needs, so the line table is shuffled once for both.
+    with orders needs, so the line table is shuffled once for both. With
+    ``products_first`` that join comes last. The rows then stay partitioned by
+    order, and an aggregation per order needs no shuffle of its own.
     """
     order_cols = known_buyer_orders(
         orders.select("order_id", "user_id", "order_date", "status", "total_amount"), users
     )
-    line_cols = distinct_lines(
-        lines.select("order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price")
-        .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()),
-        cluster_by="order_id",
-    )
-    with_orders = join_orders_lines(order_cols, line_cols)
+    line_cols = lines.select("order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price") \
+        .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     dims = product_dimension(products, categories)
+    if products_first:
+        known = distinct_lines(join_lines_products(line_cols, dims), cluster_by="order_id")
+        return join_orders_lines(order_cols, known).select(ENRICHED_COLUMNS)
+    with_orders = join_orders_lines(order_cols, distinct_lines(line_cols, cluster_by="order_id"))
     return with_orders.join(dims, "product_id", "inner").select(ENRICHED_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, exact_mean, exact_sum
-from tillroll.operators.joins import ENRICHED_ORDER_LINES_SQL, enriched_order_lines, join_categories_left
+from tillroll.operators.joins import ENRICHED_ORDER_LINES_SQL, enriched_order_lines, join_categories_left, product_dimension
 from tillroll.operators.lines import distinct_lines
 
 PRODUCT_MART_COLUMNS = [
@@ -91,29 +91,32 @@ def user_orders_mart(orders: DataFrame, users: DataFrame, lines: DataFrame, prod
 
     Rows are first reduced to one per order, inside the order partitioning of
     the join, and then to one per user; a heavy buyer is pre-aggregated on the
-    map side of the second step.
+    map side of the second step. Only each user's first product is looked up for
+    its category, so no names are carried along with the lines.
     """
     e = enriched if enriched is not None else enriched_order_lines(
-        orders, users, lines, products, categories)
+        orders, users, lines, products, categories, products_first=True)
     per_order = e.groupBy("user_id", "order_id").agg(
         F.count(F.lit(1)).alias("joined_rows"),
         F.sum(cents("total_amount")).alias("amount_times_lines"),
         F.count("total_amount").alias("amount_rows"),
         F.max("total_amount").alias("amount"),
         F.sum(cents("total_price")).alias("line_total"),
-        F.min_by("category_name", "product_id").alias("first_category"),
+        F.min("product_id").alias("first_product"),
     )
     per_user = per_order.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("amount_times_lines").cast("double").alias("total_spent"),
-        F.min_by("first_category", "order_id").alias("favorite_category"),
+        F.min_by("first_product", "order_id").alias("product_id"),
         F.sum("joined_rows").alias("most_purchased_product_count"),
         F.sum("line_total").cast("double").alias("highest_spent_category"),
         F.try_divide(F.sum("amount_times_lines").cast("double"), F.sum("amount_rows")).alias("avg_order_value"),
         F.max("amount").alias("max_order_value"),
     )
+    first_category = product_dimension(products, categories).select("product_id", F.col("category_name").alias("favorite_category"))
     attrs = users.select("user_id", "first_name", "last_name", "email", "phone")
-    return attrs.join(per_user, "user_id", "inner").select(USER_MART_COLUMNS)
+    return (attrs.join(per_user.join(first_category, "product_id", "left"), "user_id", "inner")
+            .select(USER_MART_COLUMNS))
 
 
 USER_ORDERS_MART_SQL = """
