@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -165,3 +166,17 @@ def test_targets_of_sources_are_planned_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(mixing, "stored", noted)
     mixing.source_mix(spark, sf001)
     assert plans["targets"].count("row_number()") == 1
+
+
+def test_queries_searched_together_find_what_each_finds_in_its_own_lists():
+    draw = np.random.default_rng(3)
+    lists, vectors = draw.integers(0, 9, 500), draw.normal(size=(500, 6))
+    asked = draw.normal(size=(2 * vector_search.QUERIES_AT_ONCE + 5, 6))
+    # List 9 holds nothing here, as when its vectors lie in another block.
+    wanted = [[9, *draw.choice(9, draw.integers(0, 9), replace=False).tolist()] for _ in asked]
+    held = pa.table({"list": pa.array(lists, pa.int32()), "id": np.arange(500), "vector": vectors.tolist(),
+                     "copies": [[i] for i in range(500)]})
+    found = vector_search._search(4)(held, pa.table({"query": np.arange(len(asked)), "vector": asked.tolist(), "lists": wanted}))
+    for query, rows, some in zip(asked, found["found"].to_pylist(), wanted, strict=True):
+        read = np.flatnonzero(np.isin(lists, some))
+        assert [r["id"] for r in rows] == read[np.argsort(-(vectors[read] @ query))][:4].tolist()

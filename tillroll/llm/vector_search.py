op2: multiply each posting list once with all queries that read it

Symptom: vector search spent most of its CPU in Python, in the step that searches the blocks.
Evidence: for every query the vectors of all its lists were copied together before they were multiplied with it, about as much copying as the whole block per query.
Fix: 32 queries at a time are multiplied with each list in place; each query then picks its best rows from these scores and ranks them exactly as before.
Effect: at 0.6 GB of input CPU 352 -> 299 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8784 -> 2949 s, shuffle 7.41 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 182 -> 72 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 312 -> 249 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,6 +34,7 @@ VECTORS_PER_LIST = 50
 REPLICAS = 4
 BLOCK_VECTORS = 40_000
 BLOCK_QUERIES = 20_000
+QUERIES_AT_ONCE = 32
 SAMPLE_RECALL = 0.97
 
 
@@ -186,21 +187,41 @@ def _route(index: CentroidIndex, sizes: np.ndarray, first: np.ndarray, parts: np
     return run
 
 
+def _list_scores(vectors: np.ndarray, starts: list[int], asked: np.ndarray, wanted: list[list[int]]) -> np.ndarray:
+    """The inner products of some queries with the vectors of the lists that each wants; other places hold anything.
+
+    A list is multiplied once with all queries that want it, so its vectors need not be copied for each of them.
+    """
+    scores = np.empty((len(asked), len(vectors)))
+    readers: dict[int, list[int]] = {}
+    for i, lists in enumerate(wanted):
+        for one in lists:
+            readers.setdefault(one, []).append(i)
+    for one, who in readers.items():
+        held = slice(*starts[one:one + 2])
+        scores[who, held] = asked[who] @ vectors[held].T
+    return scores
+
+
 def _search(k: int):
     """The ``k`` nearest rows of one block for each query that visits it."""
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         query, found = [], []
         if len(vectors) and len(queries):
             held = vectors["list"].to_numpy()
-            order = np.argsort(held, kind="stable")
+            order, positions = np.argsort(held, kind="stable"), np.arange(len(held))
             held = held[order]
             stored_vectors = _matrix(vectors["vector"].combine_chunks())[order]
             copies = vectors["copies"].to_pylist()
             asked = _matrix(queries["vector"].combine_chunks())
-            for q, id_, lists in zip(asked, queries["query"].to_pylist(), queries["lists"].to_pylist()):
-                spans = [range(*np.searchsorted(held, (one, one + 1))) for one in lists]
-                rows = np.concatenate([np.arange(s.start, s.stop) for s in spans])
-                scores = stored_vectors[rows] @ q
+            wanted = queries["lists"].to_pylist()
+            starts = np.searchsorted(held, np.arange(MOST_CENTROIDS + 1)).tolist()
+            for i, (q, id_, lists) in enumerate(zip(asked, queries["query"].to_pylist(), wanted)):
+                if i % QUERIES_AT_ONCE == 0:
+                    together = _list_scores(stored_vectors, starts, asked[i:i + QUERIES_AT_ONCE], wanted[i:i + QUERIES_AT_ONCE])
+                spans = [slice(*starts[one:one + 2]) for one in lists]
+                rows = np.concatenate([positions[s] for s in spans])
+                scores = np.concatenate([together[i % QUERIES_AT_ONCE, s] for s in spans])
                 if len(rows) > k * REPLICAS:
                     # A vector can be in several of the lists, so the best rows hold k different ones only if taken in excess.
                     rows = rows[np.argpartition(-scores, k * REPLICAS)[:k * REPLICAS]]
